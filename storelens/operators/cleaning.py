@@ -76,7 +76,7 @@ def parse_rating(col="rating") -> Column:
 def parse_day(col="date") -> Column:
     """A ``yyyy-MM-dd`` day of the calendar, otherwise null."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(c, F.lit("yyyy-MM-dd")))
+    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(c, "yyyy-MM-dd"))
 
 
 def valid_reviews(raw: DataFrame) -> DataFrame:

@@ -19,13 +19,12 @@ def global_positions(df: DataFrame, bucket: Column | str, order: list, name: str
     tagged = df.withColumn("_bucket", bcol)
     counts = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
-        "_bucket",
+        F.col("_bucket").alias("_obucket"),
         F.coalesce(F.sum("_n").over(Window.orderBy(F.col("_bucket").asc_nulls_last())
                                    .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
     w = Window.partitionBy("_bucket").orderBy(*order)
-    return (tagged.join(F.broadcast(offsets), on=tagged["_bucket"].eqNullSafe(offsets["_bucket"]))
-            .select(*[tagged[c] for c in df.columns],
-                    (offsets["_offset"] + F.row_number().over(w) - 1).alias(name)))
+    joined = tagged.join(F.broadcast(offsets), on=F.col("_bucket").eqNullSafe(F.col("_obucket")))
+    return joined.select(*df.columns, (F.col("_offset") + F.row_number().over(w) - 1).alias(name))
 
 
 def top_n_per_group(df: DataFrame, keys: list[str], order: list, n: int, rank_col: str = "rank") -> DataFrame:
