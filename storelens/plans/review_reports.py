@@ -228,7 +228,7 @@ FROM review_requests r LEFT JOIN agg ON agg.request_id = r.request_id LEFT JOIN
 PRODUCT_DETAIL_SQL = VALID_REVIEWS_CTE + """
 SELECT product, arg_min(category, (received_at, category)) AS category, avg(rating) AS average_rating,
   list({'review_id': review_id, 'review_text': review_text, 'rating': rating}
-       ORDER BY received_at, review_id, review_text NULLS FIRST) AS reviews
+       ORDER BY received_at, review_id, review_text NULLS FIRST, rating NULLS FIRST) AS reviews
 FROM valid_reviews GROUP BY product
 """
 
