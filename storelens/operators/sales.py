@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.functions import calendar
-from storelens.operators.cleaning import SALES_CATEGORIES, SALES_DIMENSIONS, SALES_MEASURES, canonical
+from storelens.operators.cleaning import SALES_DIMENSIONS, SALES_MEASURES
 
 
 def _sum0(c: str):
@@ -187,16 +187,17 @@ def analysis_requests(sales: DataFrame, requests: DataFrame) -> DataFrame:
         F.struct(F.lit("total").alias("level"), F.lit(None).cast("string").alias("grp")),
         F.struct(F.lit("category").alias("level"), cells["category"].alias("grp")),
         F.struct(F.lit("day").alias("level"), F.date_format(cells["date"], "yyyy-MM-dd").alias("grp")))
-    sums = (hits.select("request_id", F.inline(levels), "t", "o", "i", "n")
+    seeds = ok.select("request_id", F.lit("total").alias("level"), F.lit(None).cast("string").alias("grp"),
+                      F.lit(0.0).alias("t"), F.lit(0.0).alias("o"), F.lit(0.0).alias("i"),
+                      F.lit(0).cast("bigint").alias("n"))
+    # One zero-valued total row per accepted request joins the aggregate, so a
+    # request matching nothing still gets its total row from the same pass.
+    sums = (hits.select("request_id", F.inline(levels), "t", "o", "i", "n").unionByName(seeds)
             .groupBy("request_id", "level", "grp")
             .agg(F.sum("t").alias("total_sales"), F.sum("o").alias("online_sales"),
                  F.sum("i").alias("in_store_sales"), F.sum("n").alias("rows")))
-    empty = (ok.select("request_id").join(sums.select("request_id").distinct(), "request_id", "left_anti")
-             .select("request_id", F.lit("total").alias("level"), F.lit(None).cast("string").alias("grp"),
-                     F.lit(0.0).alias("total_sales"), F.lit(0.0).alias("online_sales"),
-                     F.lit(0.0).alias("in_store_sales"), F.lit(0).cast("bigint").alias("rows")))
     errors = req.where(F.col("rejected")).select(
         "request_id", F.lit("error").alias("level"), F.lit(None).cast("string").alias("grp"),
         F.lit(None).cast("double").alias("total_sales"), F.lit(None).cast("double").alias("online_sales"),
         F.lit(None).cast("double").alias("in_store_sales"), F.lit(None).cast("bigint").alias("rows"))
-    return sums.unionByName(empty).unionByName(errors)
+    return sums.unionByName(errors)
