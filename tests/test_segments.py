@@ -90,3 +90,13 @@ def test_reference_segments_use_smallest_ids(spark, blobs):
     x, _ = blobs
     out = {r["id"]: r["label"] for r in seg.reference_segments(_points(spark, x), 3).collect()}
     assert out["s000"] == 0 and out["s001"] == 1 and out["s002"] == 2
+
+
+def test_ward_recovers_planted_blobs_and_matches_merge_cost(spark, blobs):
+    x, labels = blobs
+    out = {r["id"]: r["label"] for r in seg.ward(_points(spark, x[:36]), 3).collect()}
+    groups = [{out[f"s{i:03d}"] for i in range(b, b + 12)} for b in (0, 12, 24)]
+    assert all(len(g) == 1 for g in groups) and len(set().union(*groups)) == 3
+    # two points and a far third: the pair merges first
+    lab = seg.ward_merge(np.array([[0.0, 0.0], [0.1, 0.0], [5.0, 5.0]]), np.ones(3), 2)
+    assert lab[0] == lab[1] != lab[2]
