@@ -201,3 +201,15 @@ def analysis_requests(sales: DataFrame, requests: DataFrame) -> DataFrame:
         F.lit(None).cast("double").alias("total_sales"), F.lit(None).cast("double").alias("online_sales"),
         F.lit(None).cast("double").alias("in_store_sales"), F.lit(None).cast("bigint").alias("rows"))
     return sums.unionByName(errors)
+
+
+def sales_matrix(sales: DataFrame, row: str = "date", col: str = "category",
+                 values: list[str] | None = None) -> DataFrame:
+    """Pivot of summed sales, one column per value of ``col``; absent cells are null.
+
+    Passing ``values`` (for example the five canonical categories) skips the
+    extra pass Spark otherwise needs to find the pivot values.
+    """
+    grouped = sales.groupBy(row)
+    pivoted = grouped.pivot(col, values) if values else grouped.pivot(col)
+    return pivoted.agg(F.sum("total_sales"))

@@ -225,3 +225,44 @@ def store_features(spark: SparkSession, base: str) -> DataFrame:
 def sales_analysis_requests(spark: SparkSession, base: str) -> DataFrame:
     """Answers every sales analysis request: totals, channel totals, per category and per day."""
     return ops.analysis_requests(sales_input(spark, base), table(spark, base, "sales_requests"))
+
+
+SALES_MATRIX_SQL = CURRENT_SALES_CTE + """
+SELECT date,
+  sum(total_sales) FILTER (WHERE category = 'Electronics') AS "Electronics",
+  sum(total_sales) FILTER (WHERE category = 'Clothing') AS "Clothing",
+  sum(total_sales) FILTER (WHERE category = 'Groceries') AS "Groceries",
+  sum(total_sales) FILTER (WHERE category = 'Home Goods') AS "Home Goods",
+  sum(total_sales) FILTER (WHERE category = 'Beauty') AS "Beauty"
+FROM current_sales GROUP BY date
+"""
+
+SALES_RATIO_FEATURES_SQL = CURRENT_SALES_CTE + """
+SELECT date, store_id, category,
+  CASE WHEN total_sales <> 0 THEN online_sales / total_sales END AS online_sales_pct,
+  CASE WHEN total_sales <> 0 THEN in_store_sales / total_sales END AS in_store_sales_pct,
+  CASE WHEN num_customers <> 0 THEN total_sales / num_customers END AS sales_per_customer,
+  total_sales * return_rate AS return_value, total_sales - total_sales * return_rate AS net_sales,
+  coalesce(CASE WHEN num_customers > 0 THEN total_sales / num_customers END, 0.0) AS price_per_customer,
+  coalesce(CASE WHEN total_sales > 0 THEN online_sales / total_sales END, 0.0) AS online_ratio,
+  isodow(date) >= 6 AND promotion IS NOT NULL AND promotion <> 'None' AS weekend_promotion,
+  CASE WHEN promotion IS NULL THEN -1 ELSE CAST(dense_rank() OVER (ORDER BY promotion) - 1 AS INTEGER) END
+    AS promotion_encoded
+FROM current_sales
+"""
+
+
+def sales_matrix(spark: SparkSession, base: str) -> DataFrame:
+    """Daily sales pivoted to one column per canonical category."""
+    from storelens.operators.cleaning import SALES_CATEGORIES
+    return ops.sales_matrix(sales_input(spark, base), "date", "category", SALES_CATEGORIES)
+
+
+def sales_ratio_features(spark: SparkSession, base: str) -> DataFrame:
+    """Per current sales row: channel shares, per-customer sales, return value, net sales,
+    guarded ratios, weekend promotions and the promotion's ordinal code."""
+    from storelens.operators.encoding import ordinal_codes, sales_ratios
+    rows = ordinal_codes(sales_ratios(sales_input(spark, base)), "promotion")
+    return rows.select("date", "store_id", "category", "online_sales_pct", "in_store_sales_pct",
+                       "sales_per_customer", "return_value", "net_sales", "price_per_customer", "online_ratio",
+                       "weekend_promotion", "promotion_encoded")

@@ -33,3 +33,9 @@ def test_matches_sql_on_odd_rows(spark, data_root, job, sql):
     if not os.path.isdir(base):
         pytest.skip("no odd-row tables")
     assert_same(job(spark, base), sql, base)
+
+
+@pytest.mark.parametrize("job,sql", [(sr.sales_matrix, sr.SALES_MATRIX_SQL),
+                                     (sr.sales_ratio_features, sr.SALES_RATIO_FEATURES_SQL)])
+def test_added_jobs_match_sql(spark, sf001, job, sql):
+    assert_same(job(spark, sf001), sql, sf001)

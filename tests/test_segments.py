@@ -86,9 +86,9 @@ def test_dbscan_matches_brute_force(spark, blobs):
                 assert got[f"s{i:03d}"][0] == got[f"s{j:03d}"][0]
 
 
-def test_reference_segments_use_smallest_ids(spark, blobs):
+def test_anchor_segments_use_smallest_ids(spark, blobs):
     x, _ = blobs
-    out = {r["id"]: r["label"] for r in seg.reference_segments(_points(spark, x), 3).collect()}
+    out = {r["id"]: r["label"] for r in seg.anchor_segments(_points(spark, x), 3).collect()}
     assert out["s000"] == 0 and out["s001"] == 1 and out["s002"] == 2
 
 
