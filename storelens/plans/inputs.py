@@ -20,3 +20,15 @@ def reviews_input(spark: SparkSession, base: str) -> DataFrame:
 
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return read_table(spark, base, name)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write an intermediate result once to the shared checkpoint folder and read it back.
+
+    Used when a job reads the same cleaned input in several branches: the input
+    is computed once (one distinct or dedupe shuffle instead of one per branch),
+    and the lineage is cut, so a lost executor only re-reads checkpoint files.
+    """
+    from storelens.session import checkpoint_root
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storelens.operators import reviews as ops
 from storelens.operators.cleaning import product_ids
-from storelens.plans.inputs import reviews_input, table
+from storelens.plans.inputs import materialize, reviews_input, table
 
 # Valid reviews in SQL.
 VALID_REVIEWS_CTE = """
@@ -332,14 +332,20 @@ def compare_products(spark: SparkSession, base: str) -> DataFrame:
 
 def product_insights(spark: SparkSession, base: str) -> DataFrame:
     """One insight row per product."""
-    return ops.insights(reviews_input(spark, base))
+    cols = ["product", "rating", "sentiment", "feature_mentioned", "attribute_mentioned", "received_at",
+            "review_id", "review_text"]
+    return ops.insights(materialize(reviews_input(spark, base).select(*cols)))
 
 
 def product_context(spark: SparkSession, base: str) -> DataFrame:
     """Per product retrieval context with count maps and best and worst texts."""
-    return ops.context(reviews_input(spark, base))
+    cols = ["product", "category", "rating", "sentiment", "feature_mentioned", "attribute_mentioned",
+            "received_at", "review_id", "review_text"]
+    return ops.context(materialize(reviews_input(spark, base).select(*cols)))
 
 
 def review_analysis_requests(spark: SparkSession, base: str) -> DataFrame:
     """Answers every review analysis request: matches, label shares, top-rated ids."""
-    return ops.analysis_requests(reviews_input(spark, base), table(spark, base, "review_requests"))
+    cols = ["product", "review_date", "rating", "sentiment", "received_at", "review_id"]
+    return ops.analysis_requests(materialize(reviews_input(spark, base).select(*cols)),
+                                 table(spark, base, "review_requests"))

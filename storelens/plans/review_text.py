@@ -17,7 +17,7 @@ from storelens.operators import metrics
 from storelens.operators import validation
 from storelens.operators.cleaning import drop_short_text, product_ids
 from storelens.operators.linking import link_first
-from storelens.plans.inputs import reviews_input, table
+from storelens.plans.inputs import materialize, reviews_input, table
 from storelens.plans.review_reports import VALID_REVIEWS_CTE
 from storelens.session import work_path
 from storelens.sources.tables import read_table
@@ -226,7 +226,7 @@ SELECT * FROM (
 def _lexicon_rows(spark: SparkSession, base: str) -> DataFrame:
     """Distinct raw rows with a sentiment label, scored by the lexicon."""
     rows = table(spark, base, "product_reviews").distinct().where(F.col("sentiment").isNotNull())
-    return rows.select("review_text", F.col("sentiment").alias("truth"),
+    return rows.select(F.length("review_text").alias("n_chars"), F.col("sentiment").alias("truth"),
                        lexicon_label("review_text").alias("predicted"))
 
 
@@ -258,13 +258,15 @@ def aspect_matrix(spark: SparkSession, base: str) -> DataFrame:
 def write_product_summaries(spark: SparkSession, base: str) -> DataFrame:
     """Scores every review with the lexicon and writes one summary row per product."""
     path = work_path(spark, "product_summaries", base)
-    asp.product_summaries(reviews_input(spark, base)).write.mode("overwrite").parquet(path)
+    reviews = materialize(reviews_input(spark, base).select("review_id", "product", "rating", "review_text"))
+    asp.product_summaries(reviews).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
 def product_verdicts(spark: SparkSession, base: str) -> DataFrame:
     """Verdict tier, liked and disliked aspects and a summary sentence per product."""
-    return asp.verdicts(asp.product_summaries(reviews_input(spark, base)))
+    reviews = materialize(reviews_input(spark, base).select("review_id", "product", "rating", "review_text"))
+    return asp.verdicts(asp.product_summaries(reviews))
 
 
 def lexicon_vs_label_metrics(spark: SparkSession, base: str) -> DataFrame:
@@ -279,7 +281,7 @@ def lexicon_confusion_matrix(spark: SparkSession, base: str) -> DataFrame:
 
 def accuracy_by_text_length(spark: SparkSession, base: str) -> DataFrame:
     """Accuracy of the lexicon by review length bin."""
-    return metrics.accuracy_by_length(_lexicon_rows(spark, base), "review_text")
+    return metrics.accuracy_by_length(_lexicon_rows(spark, base), "n_chars")
 
 
 def _rated(spark: SparkSession, base: str) -> DataFrame:

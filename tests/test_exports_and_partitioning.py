@@ -28,6 +28,7 @@ def test_json_export_round_trips(spark, data_root):
 
 
 def test_results_do_not_depend_on_partition_count(spark, data_root):
+    """Same rows with 3 and 17 shuffle partitions (floating sums compared to 6 places)."""
     base = os.path.join(data_root, "sf0.001")
     jobs = [sales_reports.sales_analysis_requests, review_reports.product_insights, sales_features.split_by_position]
     before = spark.conf.get("spark.sql.shuffle.partitions")
@@ -35,7 +36,8 @@ def test_results_do_not_depend_on_partition_count(spark, data_root):
         results = []
         for parts in ("3", "17"):
             spark.conf.set("spark.sql.shuffle.partitions", parts)
-            results.append([sorted(map(str, job(spark, base).collect())) for job in jobs])
+            results.append([sorted(str(tuple(round(v, 6) if isinstance(v, float) else v for v in r))
+                                   for r in job(spark, base).collect()) for job in jobs])
         assert results[0] == results[1]
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
