@@ -7,7 +7,7 @@ from: they fix spelling of categories, turn NaN into null, drop exact repeats an
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storelens.functions import calendar
@@ -47,10 +47,11 @@ def nan_to_null(col: str) -> Column:
 def current_sales(raw: DataFrame) -> DataFrame:
     """The sales rows that count: canonical category, NaN as null, latest load per key.
 
-    Exact repeats collapse because they share the key and the load time. The
-    latest ``loaded_at`` wins; remaining ties are broken on the other columns so
-    the result is deterministic. The ``row_number() == 1`` filter is planned as a
-    group limit, which also trims rows before the shuffle.
+    One aggregate per (date, store_id, category): every column takes its value
+    from the latest ``loaded_at``; when several rows landed at that same moment
+    (exact repeats, or copies with missing values) a non-null value wins, then
+    the smallest. Because each column is its own aggregate, a report that needs
+    three measures only reads and shuffles those columns.
     """
     cols = []
     for name in raw.columns:
@@ -61,10 +62,12 @@ def current_sales(raw: DataFrame) -> DataFrame:
         else:
             cols.append(F.col(name))
     df = raw.select(*cols).where(F.col("category").isNotNull())
-    order = [F.col("loaded_at").desc_nulls_last()] + [
-        F.col(c).asc_nulls_last() for c in df.columns if c not in SALES_KEYS + ["loaded_at"]]
-    w = Window.partitionBy(*SALES_KEYS).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+    newest_first = -F.unix_micros(F.col("loaded_at").cast("timestamp"))
+    values = [c for c in df.columns if c not in SALES_KEYS + ["loaded_at"]]
+    picked = [F.min(F.struct(newest_first.alias("t"), F.col(c).isNull().alias("n"), F.col(c).alias("v")))["v"]
+              .alias(c) for c in values]
+    agg = df.groupBy(*SALES_KEYS).agg(F.max("loaded_at").alias("loaded_at"), *picked)
+    return agg.select(*df.columns)
 
 
 def parse_rating(col="rating") -> Column:

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from storelens.operators import sales as ops
 from storelens.plans.inputs import sales_input, table
 
-# Current sales in SQL: canonical category, NaN as null, the latest load per key; rows
-# loaded at the same moment are ordered by their values, nulls last, and the first kept.
+# Current sales in SQL: canonical category, NaN as null, each column from the latest load per key
+# (among rows loaded at that same moment a non-null value wins, then the smallest).
 CURRENT_SALES_CTE = """
 WITH _canon AS (
   SELECT date, store_id,
@@ -31,12 +31,19 @@ WITH _canon AS (
   FROM store_sales
 ),
 current_sales AS (
-  SELECT * EXCLUDE (_rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY date, store_id, category ORDER BY loaded_at DESC,
-      weather NULLS LAST, promotion NULLS LAST, special_event NULLS LAST, dominant_age_group NULLS LAST,
-      num_customers NULLS LAST, total_sales NULLS LAST, online_sales NULLS LAST, in_store_sales NULLS LAST,
-      avg_transaction NULLS LAST, return_rate NULLS LAST) AS _rn
-    FROM _canon WHERE category IS NOT NULL) WHERE _rn = 1
+  SELECT date, store_id, category,
+    (list(weather ORDER BY loaded_at DESC, weather ASC NULLS LAST))[1] AS weather,
+    (list(promotion ORDER BY loaded_at DESC, promotion ASC NULLS LAST))[1] AS promotion,
+    (list(special_event ORDER BY loaded_at DESC, special_event ASC NULLS LAST))[1] AS special_event,
+    (list(dominant_age_group ORDER BY loaded_at DESC, dominant_age_group ASC NULLS LAST))[1] AS dominant_age_group,
+    (list(num_customers ORDER BY loaded_at DESC, num_customers ASC NULLS LAST))[1] AS num_customers,
+    (list(total_sales ORDER BY loaded_at DESC, total_sales ASC NULLS LAST))[1] AS total_sales,
+    (list(online_sales ORDER BY loaded_at DESC, online_sales ASC NULLS LAST))[1] AS online_sales,
+    (list(in_store_sales ORDER BY loaded_at DESC, in_store_sales ASC NULLS LAST))[1] AS in_store_sales,
+    (list(avg_transaction ORDER BY loaded_at DESC, avg_transaction ASC NULLS LAST))[1] AS avg_transaction,
+    (list(return_rate ORDER BY loaded_at DESC, return_rate ASC NULLS LAST))[1] AS return_rate,
+    max(loaded_at) AS loaded_at
+  FROM _canon WHERE category IS NOT NULL GROUP BY date, store_id, category
 )
 """
 
