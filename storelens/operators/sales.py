@@ -213,3 +213,15 @@ def sales_matrix(sales: DataFrame, row: str = "date", col: str = "category",
     grouped = sales.groupBy(row)
     pivoted = grouped.pivot(col, values) if values else grouped.pivot(col)
     return pivoted.agg(F.sum("total_sales"))
+
+
+def customer_features(sales: DataFrame, as_of, key: str = "customer_id") -> DataFrame:
+    """Per customer (or any entity key): total spend, mean transaction, purchase rows, days since the
+    last purchase as of ``as_of``, and the mean online share (0 where total sales are not positive)."""
+    share = F.when(F.col("total_sales") > 0, F.col("online_sales") / F.col("total_sales")).otherwise(F.lit(0.0))
+    return sales.groupBy(key).agg(
+        F.coalesce(F.sum("total_sales"), F.lit(0.0)).alias("total_spend"),
+        F.avg("avg_transaction").alias("avg_transaction"),
+        F.count(F.lit(1)).alias("purchase_frequency"),
+        F.datediff(F.lit(as_of).cast("date"), F.max("date")).alias("days_since_last_purchase"),
+        F.avg(share).alias("online_ratio"))
