@@ -50,13 +50,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, job: str, source: str) -> str:
     """A stable folder for the tables a job writes from one input folder.
 
-    The same job over the same input always maps to the same folder, so reruns and
-    restarts find their earlier output; a different input gets its own folder.
+    The same job over the same input (and library version) always maps to the
+    same folder, so reruns and restarts find their earlier output; a different
+    input gets its own folder.
     """
     root = checkpoint_root(spark).rstrip("/")
     base = root.rsplit("/", 1)[0] if _is_rdd_subfolder(root) else root
     tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
-    return f"{base}/storelens-work/{job}/{tag}"
+    # Saved models, indexes and stream state belong to one library version.
+    from storelens import __version__
+    return f"{base}/storelens-work/{__version__}/{job}/{tag}"
 
 
 def _is_rdd_subfolder(path: str) -> bool:
