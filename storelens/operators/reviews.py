@@ -176,11 +176,22 @@ def context(reviews: DataFrame, n: int = 3) -> DataFrame:
     """Per product retrieval context: facts, count maps and best and worst review texts."""
     stats = product_stats(reviews).select("product", "category", "mean_rating", "reviews")
 
-    def count_map(col: str, out: str) -> DataFrame:
-        counts = (reviews.where(F.col(col).isNotNull()).groupBy("product", col)
-                  .agg(F.count(F.lit(1)).alias("_c")))
-        return counts.groupBy("product").agg(
-            F.map_from_entries(F.collect_list(F.struct(F.col(col), F.col("_c")))).alias(out))
+    kinds = F.array(*[F.struct(F.lit(k).alias("kind"), F.col(c).alias("value"))
+                      for k, c in [("sentiments", "sentiment"), ("features", "feature_mentioned"),
+                                   ("attributes", "attribute_mentioned")]])
+    counts = (reviews.select("product", F.inline(kinds)).where(F.col("value").isNotNull())
+              .groupBy("product", "kind", "value").agg(F.count(F.lit(1)).alias("_c")))
+    # One partially aggregated pass builds all three count maps.
+    def kind_map(kind: str):
+        picked = F.filter("_all", lambda e: e["kind"] == F.lit(kind))
+        entries_of_kind = F.map_from_entries(F.transform(picked, lambda e: F.struct(e["value"], e["_c"])))
+        return F.when(F.size(picked) > 0, entries_of_kind).alias(kind)
+
+    entries = F.collect_list(F.struct("kind", "value", "_c"))
+    maps = counts.groupBy("product").agg(entries.alias("_all")).select(
+        "product", *[kind_map(k) for k in ["sentiments", "features", "attributes"]])
+    maps = maps.select("product", *[F.when(F.size(k) > 0, F.col(k)).alias(k)
+                                    for k in ["sentiments", "features", "attributes"]])
 
     rated = reviews.where(F.col("rating").isNotNull() & (F.regexp_count(F.col("review_text"), F.lit(r"(?U)\S")) > 0))
     tie = [F.col("received_at"), F.col("review_id")]
@@ -193,9 +204,7 @@ def context(reviews: DataFrame, n: int = 3) -> DataFrame:
             .alias(out))
 
     out = stats
-    for part in [count_map("sentiment", "sentiments"), count_map("feature_mentioned", "features"),
-                 count_map("attribute_mentioned", "attributes"), texts(True, "top_texts"),
-                 texts(False, "bottom_texts")]:
+    for part in [maps, texts(True, "top_texts"), texts(False, "bottom_texts")]:
         out = out.join(part, "product", "left")
     return out.select("product", "category", "mean_rating", "reviews", "sentiments", "features", "attributes",
                       "top_texts", "bottom_texts")
