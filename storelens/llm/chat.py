@@ -20,6 +20,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storelens.llm.slices import even_batches
+
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
 #: Strings that tokenizers or chat models read as commands.
 CONTROLS = [TURN, TEXT, END, "<s>", "</s>", "<unk>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>", "<|endoftext|>",
@@ -28,7 +30,6 @@ _RESTS = "|".join(re.escape(c[1:]).replace("/", r"\/") for c in CONTROLS)
 ESCAPE = rf"([<\[])(\\*)({_RESTS})"
 UNESCAPE = re.compile(rf"([<\[])\\(\\*)(?=(?:{_RESTS}))")
 PARSE = re.compile(rf"{re.escape(TURN)}(.*?){re.escape(TEXT)}(.*?){re.escape(END)}", re.S)
-BATCH_BYTES = 8_000_000
 #: Contents longer than this are copied as a block; index arrays cost eight bytes per byte.
 BLOCK_BYTES = 100_000
 FORMATTED = "conv_id {id}, part int, n_turns int, text string, loss_starts array<long>, loss_ends array<long>"
@@ -70,20 +71,9 @@ def assemble(roles: pa.Array, contents: pa.Array) -> tuple[np.ndarray, np.ndarra
     return out, starts[:, 0], starts[:, 3], ends[:, 3]
 
 
-def _even_slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Slices of about ``BATCH_BYTES`` of content; a longer content is a slice of its own."""
-    size = np.cumsum(pc.binary_length(batch.column("text")).to_numpy(zero_copy_only=False))
-    start = 0
-    while start < batch.num_rows:
-        base = size[start - 1] if start else 0
-        stop = max(start + 1, int(np.searchsorted(size, base + BATCH_BYTES, "right")))
-        yield batch.slice(start, stop - start)
-        start = stop
-
-
 def _format(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     last, part = object(), 0
-    for batch in (s for b in batches for s in _even_slices(b)):
+    for batch in even_batches(batches):
         ids = batch.column("conv_id")
         roles, contents = batch.column("role"), batch.column("text")
         out, turn_at, from_byte, to_byte = assemble(escape(roles), escape(contents))
@@ -140,7 +130,7 @@ def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array([state[3]], pa.int64()), pa.array([state[4].hexdigest()]), pa.array([state[5]], pa.int64())], names)
 
     state, kind = None, None
-    for batch in batches:
+    for batch in even_batches(batches):
         kind = batch.schema.field(0).type
         for row in batch.to_pylist():
             if row["part"] == 0:

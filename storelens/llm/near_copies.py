@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.llm.shingles import mix, shingle_sets
+from storelens.llm.slices import even_batches
 from storelens.session import checkpoint_root
 
 #: Shingles are counted in this many cells, so the counts have one size whatever the corpus.
@@ -35,7 +36,7 @@ def shingle_counts(texts: DataFrame, size: int) -> np.ndarray:
 
     def count(batches):
         counts = np.zeros(1 << CELL_BITS, np.int32)
-        for batch in batches:
+        for batch in even_batches(batches):
             for s in shingle_sets(batch.column(0), size):
                 np.add.at(counts, _cells(s), 1)
         if counts.any():
@@ -90,7 +91,7 @@ def connected(edges: DataFrame) -> DataFrame:
 
 def _similar(percent: int, size: int):
     def compare(batches):
-        for batch in batches:
+        for batch in even_batches(batches):
             same = [100 * (common := len(np.intersect1d(x, y, assume_unique=True))) >= percent * (len(x) + len(y) - common)
                     for x, y in zip(shingle_sets(batch.column(2), size), shingle_sets(batch.column(3), size))]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(same, pa.bool_()))
@@ -114,7 +115,7 @@ def link_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     counts = spark.sparkContext.broadcast(shingle_counts(rows.select("text"), size))
 
     def prefixes(batches):
-        for batch in batches:
+        for batch in even_batches(batches):
             sizes, keys, firsts = [], [], []
             for s in shingle_sets(batch.column(1), size):
                 sizes.append(len(s))
@@ -133,7 +134,7 @@ def link_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
               .withColumn("hub", F.min(F.struct("place", "n", "doc_id")).over(token)).drop("texts").checkpoint())
 
     def profile(batches):
-        for batch in batches:
+        for batch in even_batches(batches):
             other = [[in_order(s, counts.value, k)[:prefix_size(len(s), percent)].view(np.int64) for k in range(1, orders)]
                      for s in shingle_sets(batch.column(1), size)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array([[list(x) for x in o] for o in other], pa.list_(pa.list_(pa.int64())))],

@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from storelens.llm.slices import by_slices
+
 MARKER = 0xFF  # never part of UTF-8
 WORD = re.compile(r" +[^ ]*")
 #: Longer words are segmented one by one, as a column per byte would waste memory.
@@ -218,7 +220,7 @@ def encoder(spark: SparkSession, model_file: str):
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        return encode_batch(texts.to_pylist(), model.value)
+        return by_slices(lambda part: encode_batch(part.to_pylist(), model.value), texts, pa.list_(pa.int32()))
 
     return encode
 
@@ -229,7 +231,8 @@ def decoder(spark: SparkSession, model_file: str):
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
-        return decode_batch(ids, model.value)
+        parts = [decode_batch(ids.slice(start, 1000), model.value) for start in range(0, len(ids), 1000)]
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.string())
 
     return decode
 

@@ -11,11 +11,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storelens.llm.slices import by_slices, even_batches
 from storelens.session import checkpoint_root
 
 FEATURES = ["length", "word_length", "upper", "digit", "comma", "stop", "symbol", "doubled", "line", "bar", "echo"]
@@ -71,7 +71,7 @@ def text_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """doc_id and the statistics of the whole text, as an array in the order of ``FEATURES``."""
 
     def measure(batches):
-        for batch in batches:
+        for batch in even_batches(batches):
             values = pa.array(statistics(batch.column(1)).ravel(), pa.float64())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.ListArray.from_arrays(np.arange(batch.num_rows + 1, dtype=np.int32) * len(FEATURES), values)],
@@ -162,8 +162,8 @@ def keep_good(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_c
     stats = text_statistics(docs, id_col, text_col)
     model = fit(stats.join(labels.select(F.col("doc_id"), F.col("label")), "doc_id"))
 
-    @F.pandas_udf("double")
-    def rate(texts):
-        return pd.Series(model.scores(statistics(pa.Array.from_pandas(texts, type=pa.string()))))
+    @F.arrow_udf("double")
+    def rate(texts: pa.Array) -> pa.Array:
+        return by_slices(lambda part: pa.array(model.scores(statistics(part))), texts, pa.float64())
 
     return docs.where(rate(F.coalesce(F.col(text_col), F.lit(""))) >= threshold)

@@ -8,7 +8,6 @@ in batches of even byte size, and remembers only its length.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 from functools import lru_cache
 
 import pyarrow as pa
@@ -17,11 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from storelens.llm.slices import even_batches
+
 #: White space that a cut at every space would tear apart: runs, and white space at either end.
 UNSAFE_SPACE = re.compile(r"\s\s|^\s|\s$")
 SAFE_CUT = re.compile(r"(?<=\S) (?=\S)")
-CACHED_PIECES = 1_000_000
-BATCH_BYTES = 4_000_000
+CACHED_PIECES = 500_000
 
 
 @lru_cache(maxsize=1)
@@ -63,19 +63,6 @@ def count_batch(texts: list[str], first: PieceLengths, inner: PieceLengths) -> l
     return [first[p[0]] + sum(map(inner.__getitem__, p[1:])) for p in cut]
 
 
-def even_batches(texts: list[str]) -> Iterator[list[str]]:
-    """Consecutive groups of about ``BATCH_BYTES`` characters; a longer text is a group of its own."""
-    group, size = [], 0
-    for text in texts:
-        if group and size + len(text) > BATCH_BYTES:
-            yield group
-            group, size = [], 0
-        group.append(text)
-        size += len(text)
-    if group:
-        yield group
-
-
 def count_tokens(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text",
                  limit: int = 1024) -> DataFrame:
     """One row per document: doc_id, n_bytes (UTF-8), n_tokens and over_limit.
@@ -92,9 +79,8 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
         encode = _tokenizer(name).encode_batch
         first = PieceLengths(encode)
         inner = PieceLengths(lambda pieces, **how: encode([" " + p for p in pieces], **how))
-        for batch in batches:
-            texts = batch.column(2).to_pylist()
-            counts = [n for group in even_batches(texts) for n in count_batch(group, first, inner)]
+        for batch in even_batches(batches):
+            counts = count_batch(batch.column(2).to_pylist(), first, inner)
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(counts, pa.int64())],
                                              ["doc_id", "n_bytes", "n_tokens"])
 
