@@ -23,7 +23,9 @@ from storelens.session import checkpoint_root
 
 #: Shingles are counted in this many cells, so the counts have one size whatever the corpus.
 #: Cells that share their count only make the order less sharp, never wrong.
-CELL_BITS, CELL_BLOCKS = 20, 64
+CELL_BITS, CELL_BLOCKS = 18, 16
+#: Bits of the filter that spares most texts the way to a join; its size is fixed at 4 MB.
+FILTER_BITS = 1 << 25
 
 
 def _cells(shingles: np.ndarray) -> np.ndarray:
@@ -69,6 +71,27 @@ def in_order(shingles: np.ndarray, counts: np.ndarray, order: int) -> np.ndarray
     return shingles[np.lexsort((mix(shingles + np.uint64(order)), weight))]
 
 
+def tokens(shingles: np.ndarray) -> np.ndarray:
+    """Shorter names of shingles for finding candidates; two shingles with one name only add candidates."""
+    return shingles.astype(np.uint32).view(np.int32)
+
+
+def rows_of(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose doc_id is among ``ids``.
+
+    A bit map of hashed ids goes to every task first and stops most other rows before the
+    shuffle. Its size doesn't follow the data: beyond some hundred million ids it stops less.
+    """
+    cell = (F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)) + 1).alias("cell")
+    bits = ids.select(cell).groupBy(F.bitmap_bucket_number("cell").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("cell")).alias("bits"))
+    place = F.bitmap_bit_position("cell")
+    byte = F.conv(F.hex(F.substring(F.col("bits"), (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    likely = (rows.withColumn("cell", cell).withColumn("bucket", F.bitmap_bucket_number("cell")).join(F.broadcast(bits), "bucket")
+              .where(F.call_function("getbit", byte, (place % 8).cast("int")) == 1))
+    return likely.select(*rows.columns).join(ids.select("doc_id").distinct(), "doc_id", "left_semi")
+
+
 def connected(edges: DataFrame) -> DataFrame:
     """Each node of the links (a, b) with the smallest node it reaches, as (node, root).
 
@@ -116,45 +139,42 @@ def link_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     def prefixes(batches):
         for batch in even_batches(batches):
-            sizes, keys, firsts = [], [], []
+            sizes, keys, firsts, others = [], [], [], []
             for s in shingle_sets(batch.column(1), size):
                 sizes.append(len(s))
                 keys.append(mix(s).sum(dtype=np.uint64).tobytes() + np.bitwise_xor.reduce(s).tobytes() if len(s) else None)
-                firsts.append(in_order(s, counts.value, 0)[:prefix_size(len(s), percent)].view(np.int64))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int32()), pa.array(keys, pa.binary()), pa.array(firsts, pa.list_(pa.int64()))],
-                                             ["doc_id", "n", "key", "first"])
+                first, *other = [tokens(in_order(s, counts.value, k)[:prefix_size(len(s), percent)]) for k in range(orders)]
+                firsts.append(first)
+                others.append(other)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int32()), pa.array(keys, pa.binary()), pa.array(firsts, pa.list_(pa.int32())),
+                                              pa.array(others, pa.list_(pa.list_(pa.int32())))], ["doc_id", "n", "key", "first", "others"])
 
-    sets = rows.mapInArrow(prefixes, f"doc_id {kind}, n int, key binary, first array<long>").checkpoint()
+    sets = rows.mapInArrow(prefixes, f"doc_id {kind}, n int, key binary, first array<int>, others array<array<int>>").checkpoint()
     # Texts with equal sets: the smallest id stands for all of them.
     classes = sets.where("n > 0").groupBy("key", "n").agg(F.min("doc_id").alias("doc_id"))
     token = Window.partitionBy("token")
-    shared = (sets.join(classes.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    shared = (sets.select("doc_id", "n", "first").join(classes.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
               .select("doc_id", "n", F.posexplode("first").alias("place", "token"))
               .withColumn("texts", F.count("*").over(token)).where("texts > 1")
               .withColumn("hub", F.min(F.struct("place", "n", "doc_id")).over(token)).drop("texts").checkpoint())
 
-    def profile(batches):
-        for batch in even_batches(batches):
-            other = [[in_order(s, counts.value, k)[:prefix_size(len(s), percent)].view(np.int64) for k in range(1, orders)]
-                     for s in shingle_sets(batch.column(1), size)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array([[list(x) for x in o] for o in other], pa.list_(pa.list_(pa.int64())))],
-                                             ["doc_id", "text", "others"])
-
-    profiles = (rows.join(shared.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-                .mapInArrow(profile, f"doc_id {kind}, text string, others array<array<long>>").checkpoint())
-
     def may_overlap(n_a, place_a, n_b, place_b):
         """Whether two sets can be similar when their first common shingle stands at these places."""
         most = F.least(F.col(n_a) - F.col(place_a), F.col(n_b) - F.col(place_b))
         return most * (100 + percent) >= percent * (F.col(n_a) + F.col(n_b))
 
+    def beside(pairs, table, column):
+        """The pairs with a column of both of their rows in ``table``."""
+        ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
+        found = rows_of(table.select("doc_id", column), ids).dropDuplicates(["doc_id"]).checkpoint()
+        for x in "ab":
+            pairs = pairs.join(found.select(F.col("doc_id").alias(x), F.col(column).alias(f"{column}_{x}")), x)
+        return pairs
+
     def verified(pairs):
-        a, b = (profiles.select(F.col("doc_id").alias(x), F.col("text").alias(f"text_{x}"), F.col("others").alias(f"others_{x}")) for x in "ab")
-        meet = [F.arrays_overlap(F.col("others_a")[k], F.col("others_b")[k]) for k in range(orders - 1)]
-        joined = pairs.join(a, "a").join(b, "b")
-        for condition in meet:
-            joined = joined.where(condition)
-        return joined.select("a", "b", "text_a", "text_b").mapInArrow(_similar(percent, size), f"a {kind}, b {kind}").checkpoint()
+        meet = F.forall(F.arrays_zip("others_a", "others_b"), lambda o: F.arrays_overlap(o["others_a"], o["others_b"]))
+        likely = beside(pairs.checkpoint(), sets, "others").where(meet).select("a", "b").checkpoint()
+        return beside(likely, rows, "text").select("a", "b", "text_a", "text_b").mapInArrow(_similar(percent, size), f"a {kind}, b {kind}").checkpoint()
 
     stars = (shared.where((F.col("hub.doc_id") != F.col("doc_id")) & may_overlap("n", "place", "hub.n", "hub.place"))
              .select(F.least("doc_id", "hub.doc_id").alias("a"), F.greatest("doc_id", "hub.doc_id").alias("b")).distinct())
@@ -171,7 +191,7 @@ def link_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     roots = connected(links.unionByName(verified(rest)))
     answers = classes.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "key", "n", F.coalesce("root", "doc_id").alias("component_id"))
-    return sets.join(answers, ["key", "n"], "left").select(
+    return sets.select("doc_id", "n", "key").join(answers, ["key", "n"], "left").select(
         "doc_id", F.col("n").cast("long").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
