@@ -57,10 +57,12 @@ def statistics(texts: pa.Array) -> np.ndarray:
     word_ends[:-1] &= space[1:]
     word_ends[(starts + size)[size > 0] - 1] = ~space[(starts + size)[size > 0] - 1]
     at, last = np.flatnonzero(word_starts), np.flatnonzero(word_ends)
-    same = np.zeros(len(data), bool)
+    same, first = np.zeros(len(data), bool), np.searchsorted(at, starts[size > 0])
     same[at[1:]] = ((last - at)[1:] == (last - at)[:-1]) & (data[at[1:]] == data[at[:-1]]) & (data[last[1:]] == data[last[:-1]])
+    same[at[first[first < len(at)]]] = False  # the first word of a text has no word before it
     doubled = np.zeros(len(data), bool)
     doubled[1:] = (data[1:] == data[:-1]) & ~_LETTER[data[1:]] & ~space[1:]
+    doubled[starts[size > 0]] = False
     columns = {kind: np.log((per_text(flags[data]) + 0.5) / (words + 5)) for kind, flags in _KINDS.items()}
     columns |= {"length": np.log1p(size), "word_length": np.log((size + 1) / (words + 1)),
                 "echo": np.log((per_text(same) + 0.5) / (words + 5)), "doubled": np.log((per_text(doubled) + 0.5) / (words + 5))}

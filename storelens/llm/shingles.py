@@ -66,7 +66,8 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
         cuts = np.append(np.searchsorted(places, begins), len(words))
         joined = np.zeros(len(words), np.uint64)
         for k in range(size):
-            joined[:len(words) - k] = mix(joined[:len(words) - k] * _STEP + words[k:])
+            full = max(0, len(words) - k)
+            joined[:full] = mix(joined[:full] * _STEP + words[k:])
         for first, last in zip(cuts[:-1], cuts[1:]):
             if last - first >= size:
                 yield np.unique(joined[first:last - size + 1])
