@@ -254,24 +254,15 @@ def compare(reviews: DataFrame, pairs: DataFrame) -> DataFrame:
         F.when(known, F.abs(F.col("rating_a") - F.col("rating_b"))).alias("margin"))
 
 
-# Largest request table that is broadcast to the reviews instead of joining pre-aggregated cells.
-BROADCAST_REQUESTS = 10000
-
-
-def analysis_requests(reviews: DataFrame, requests: DataFrame, top: int = 5,
-                      broadcast_limit: int = BROADCAST_REQUESTS) -> DataFrame:
+def analysis_requests(reviews: DataFrame, requests: DataFrame, top: int = 5) -> DataFrame:
     """For each review request: matches, label shares and the highest-rated review ids.
 
-    When the request table is small (its row count is checked against
-    ``broadcast_limit``) it is broadcast and joined to the reviews directly.
-    Otherwise reviews are first reduced to cells of (product or all products,
-    day, rating, lower-cased label) holding a count and the cell's first ``top``
-    review ids, and requests join cells on their product key.
+    Reviews are first reduced to cells of (product or all products, day, rating,
+    lower-cased label) holding a count and the cell's first ``top`` review ids;
+    requests join cells on their product key. Reviews without a label count too.
     """
     base = reviews.where(F.col("review_date").isNotNull() & F.col("rating").isNotNull()).select(
-        "product", "review_date", "rating", F.lower("sentiment").alias("label"), "received_at", "review_id")
-    if requests.count() <= broadcast_limit:
-        return _requests_by_broadcast(base, requests, top)
+        "product", "review_date", "rating", F.coalesce(F.lower("sentiment"), F.lit("")).alias("label"), "received_at", "review_id")
     keys = ["review_date", "rating", "label"]
 
     def cells(df: DataFrame) -> DataFrame:
@@ -309,23 +300,6 @@ def _request_keys(requests: DataFrame) -> DataFrame:
         (F.col("end_date") < F.col("start_date")).alias("rejected"))
 
 
-def _requests_by_broadcast(base: DataFrame, requests: DataFrame, top: int) -> DataFrame:
-    req = _request_keys(requests)
-    ok = F.broadcast(req.where(~F.col("rejected")))
-    cond = ((ok["product_key"] == F.lit("\u0000all")) | (base["product"] == ok["product_key"])) \
-        & base["review_date"].between(ok["start_date"], ok["end_date"]) & (base["rating"] >= ok["min_rating"]) \
-        & (ok["want"].isNull() | (base["label"] == ok["want"]))
-    hits = base.join(ok, cond).select("request_id", "label", "rating", "received_at", "review_id")
-    counts = hits.groupBy("request_id").agg(
-        F.count(F.lit(1)).alias("n"), *[F.count_if(F.col("label") == s).alias(s) for s in SENTIMENTS])
-    best = top_n_per_group(hits, ["request_id"], [F.col("rating").desc(), F.col("received_at"), F.col("review_id")],
-                           top, "_r")
-    tops = best.groupBy("request_id").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("_r", F.col("review_id").alias("id")))),
-                    lambda s: s["id"]).alias("top_reviews"))
-    return _answer_rows(req, counts, tops)
-
-
 def _answer_rows(req: DataFrame, counts: DataFrame, tops: DataFrame) -> DataFrame:
     ok = req.where(~F.col("rejected"))
     n = F.coalesce(F.col("n"), F.lit(0)).cast("bigint")

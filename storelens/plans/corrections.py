@@ -31,20 +31,21 @@ def merge_landing_batch(spark: SparkSession, target: str, batch: DataFrame) -> N
 def upsert_sales_corrections(spark: SparkSession, base: str, batch_unit: str = "quarter") -> DataFrame:
     """Reads landing sales in batches by load period (quarter by default) and merges each into the keyed table.
 
-    A marker per merged batch lets a restart skip finished batches; merging a
-    batch again is harmless because the latest load per key always wins.
+    A marker names each merged batch and its number of rows, so a restart skips finished
+    batches, and a batch that has gained rows since is merged again. That is harmless:
+    the latest load per key always wins.
     """
-    landing = table(spark, base, "store_sales").withColumn("_batch", F.date_format(F.trunc("loaded_at", batch_unit),
-                                                                                   "yyyyMMdd"))
+    landing = table(spark, base, "store_sales")
     path = work_path(spark, "sales_corrections", base)
     target, markers = path + "/table", path + "/_merged"
-    batches = sorted(r[0] for r in landing.select("_batch").distinct().collect() if r[0] is not None)
-    for b in batches:
-        marker = f"{markers}/{b}"
+    period = F.date_format(F.trunc("loaded_at", batch_unit), "yyyyMMdd").alias("period")
+    batches = landing.groupBy(period).agg(F.count("*").alias("rows"), F.min("loaded_at").alias("first"), F.max("loaded_at").alias("last"))
+    for b in batches.where("period is not null").orderBy("period").collect():
+        marker = f"{markers}/{b.period}-{b.rows}"
         if path_exists(spark, marker):
             continue
-        merge_landing_batch(spark, target, landing.where(F.col("_batch") == b).drop("_batch"))
-        spark.createDataFrame([(b,)], "batch string").write.mode("overwrite").json(marker)
+        merge_landing_batch(spark, target, landing.where(F.col("loaded_at").between(F.lit(b.first), F.lit(b.last))))
+        spark.createDataFrame([(b.period,)], "batch string").write.mode("overwrite").json(marker)
     return spark.read.parquet(target).select(*COLUMNS)
 
 

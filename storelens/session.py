@@ -57,7 +57,9 @@ def work_path(spark: SparkSession, job: str, source: str) -> str:
     """
     root = checkpoint_root(spark).rstrip("/")
     base = root.rsplit("/", 1)[0] if _is_rdd_subfolder(root) else root
-    tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
+    # An address with a scheme (s3a://, hdfs://) names the same folder from anywhere.
+    place = source if "://" in source else os.path.abspath(source)
+    tag = hashlib.sha1(place.encode()).hexdigest()[:12]
     # Saved models, indexes and stream state belong to one library version.
     from storelens import __version__
     return f"{base}/storelens-work/{__version__}/{job}/{tag}"

@@ -41,5 +41,5 @@ def test_review_requests_cell_path_matches_sql(spark, sf001):
     """The pre-aggregated path used for large request tables gives the same answers."""
     from storelens.operators import reviews as ops
     from storelens.plans.inputs import reviews_input, table
-    df = ops.analysis_requests(reviews_input(spark, sf001), table(spark, sf001, "review_requests"), broadcast_limit=0)
+    df = ops.analysis_requests(reviews_input(spark, sf001), table(spark, sf001, "review_requests"))
     assert_same(df, rr.REVIEW_ANALYSIS_REQUESTS_SQL, sf001)
