@@ -100,3 +100,8 @@ def test_ward_recovers_planted_blobs_and_matches_merge_cost(spark, blobs):
     # two points and a far third: the pair merges first
     lab = seg.ward_merge(np.array([[0.0, 0.0], [0.1, 0.0], [5.0, 5.0]]), np.ones(3), 2)
     assert lab[0] == lab[1] != lab[2]
+
+
+def test_dbscan_keeps_a_long_chain_together(spark):
+    points = spark.createDataFrame([(f"p{i:03d}", [0.4 * i, 0.0]) for i in range(300)], "id string, vec array<double>")
+    assert {r.cluster for r in seg.dbscan(points, eps=0.5, min_samples=2).collect()} == {0}
