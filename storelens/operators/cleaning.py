@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from storelens.functions import calendar
 from storelens.functions.text import is_blank, word_count
 from storelens.operators.ordering import global_positions
+from storelens.operators.quantiles import exact_quantiles
 
 # Canonical spellings of the sales categories.
 SALES_CATEGORIES = ["Electronics", "Clothing", "Groceries", "Home Goods", "Beauty"]
@@ -104,13 +105,13 @@ def impute(df: DataFrame, numeric: list[str], categorical: list[str],
     """Fill numeric nulls with the exact table-wide median and string nulls with the mode.
 
     The mode is the most frequent value, the smallest on a tie. All statistics
-    come from one aggregate (a single row) that is joined back as a broadcast.
+    are single rows that are joined back as broadcasts.
     """
-    stats = df.agg(
-        *[F.median(c).alias(f"_med_{c}") for c in numeric],
-        *[F.mode(c, True).alias(f"_mode_{c}") for c in categorical],
-    )
-    out = df.crossJoin(F.broadcast(stats))
+    cells = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("name"), F.col(c).cast("double").alias("value")) for c in numeric])))
+    medians = exact_quantiles(cells, "name", "value", [0.5]).agg(
+        *[F.max(F.when(F.col("name") == c, F.get("quantiles", 0))).alias(f"_med_{c}") for c in numeric])
+    modes = df.agg(*[F.mode(c, True).alias(f"_mode_{c}") for c in categorical])
+    out = df.crossJoin(F.broadcast(medians)).crossJoin(F.broadcast(modes))
     filled = []
     for c in df.columns:
         if c in numeric:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.functions import calendar
-from storelens.operators.cleaning import SALES_DIMENSIONS, SALES_MEASURES
+from storelens.operators.cleaning import SALES_DIMENSIONS, SALES_MEASURES, canonical, nan_to_null
 
 
 def _sum0(c: str):
@@ -215,6 +215,80 @@ def sales_matrix(sales: DataFrame, row: str = "date", col: str = "category",
     return pivoted.agg(F.sum("total_sales"))
 
 
+def breakdowns(sales: DataFrame) -> DataFrame:
+    """Totals per day, per month name (years pooled), per category and weather, and per category and promotion."""
+    def part(name, category, value):
+        return F.struct(F.lit(name).alias("breakdown"), category.alias("category"), value.alias("value"))
+
+    none = F.lit(None).cast("string")
+    parts = F.array(part("day", none, F.date_format("date", "yyyy-MM-dd")), part("month", none, F.date_format("date", "MMMM")),
+                    part("weather", F.col("category"), F.col("weather")), part("promotion", F.col("category"), F.col("promotion")))
+    return (sales.select(F.inline(parts), "total_sales").where(F.col("value").isNotNull())
+            .groupBy("breakdown", "category", "value").agg(_sum0("total_sales").alias("total_sales"), F.count(F.lit(1)).alias("rows")))
+
+
+def growth(sales: DataFrame, days: int = 90) -> DataFrame:
+    """Sales of the last ``days`` days against the same span before, for all trade, stores, categories and channels."""
+    age = F.datediff(F.col("_last"), F.col("date"))
+    recent = (sales.crossJoin(F.broadcast(sales.agg(F.max("date").alias("_last")))).where(age < 2 * days)
+              .withColumn("_current", age < days))
+    levels = F.array(*[F.struct(F.lit(level).alias("level"), name.alias("name"), F.col(measure).alias("sales")) for level, name, measure in [
+        ("total", F.lit("all"), "total_sales"), ("store", F.col("store_id"), "total_sales"), ("category", F.col("category"), "total_sales"),
+        ("channel", F.lit("Online"), "online_sales"), ("channel", F.lit("In-Store"), "in_store_sales")]])
+    sums = recent.select("_current", F.inline(levels)).groupBy("level", "name").agg(
+        _sum0(F.when(F.col("_current"), F.col("sales"))).alias("current_sales"),
+        _sum0(F.when(~F.col("_current"), F.col("sales"))).alias("previous_sales"))
+    rated = sums.withColumn("growth", F.when(F.col("previous_sales") > 0, F.col("current_sales") / F.col("previous_sales") - 1))
+    best_first = Window.partitionBy("level").orderBy(F.col("growth").desc_nulls_last(), "name")
+    return rated.withColumn("growth_rank", F.row_number().over(best_first).cast("int"))
+
+
+def history_of_requests(sales: DataFrame, requests: DataFrame, categories: list[str], longest: int = 90) -> DataFrame:
+    """How much history each forecast request selects, and whether it can be forecast.
+
+    A null or empty list of stores or categories selects all. Sales are reduced to one row per
+    series first. Requests for all stores that want the same categories share one summary.
+    """
+    series = sales.groupBy("store_id", "category").agg(
+        F.count(F.lit(1)).alias("n"), F.min("date").alias("first"), F.max("date").alias("last"))
+
+    def listed(name, values):
+        return F.when(F.coalesce(F.size(name), F.lit(0)) > 0, F.array_sort(F.array_distinct(F.filter(values, lambda v: v.isNotNull()))))
+
+    wanted = requests.select(
+        "request_id", "horizon", listed("store_ids", F.col("store_ids")).alias("stores"),
+        F.coalesce(listed("categories", F.transform("categories", lambda c: canonical(c, categories))),
+                   F.array_sort(F.array(*map(F.lit, categories)))).alias("wanted"))
+    found = [F.count(F.lit(1)).alias("series"), F.countDistinct("store_id").alias("stores"), F.countDistinct("category").alias("categories"),
+             F.sum("n").alias("rows"), F.min("first").alias("first_date"), F.max("last").alias("last_date")]
+    everywhere = wanted.where("stores is null")
+    shared = (everywhere.select("wanted").distinct().withColumn("category", F.explode("wanted")).join(series, "category")
+              .groupBy("wanted").agg(*found))
+    chosen = (wanted.where("stores is not null").select("request_id", "wanted", F.explode("stores").alias("store_id"))
+              .withColumn("category", F.explode("wanted")).join(series, ["store_id", "category"]).groupBy("request_id").agg(*found))
+    history = everywhere.select("request_id", "wanted").join(shared, "wanted").drop("wanted").unionByName(chosen)
+    rows = F.coalesce("rows", F.lit(0))
+    return requests.select("request_id", "horizon").join(history, "request_id", "left").select(
+        "request_id", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("series", "stores", "categories", "rows")], "first_date", "last_date",
+        F.when(~F.col("horizon").between(1, longest), "bad_horizon").when(rows == 0, "no_history").otherwise("ok").alias("status"))
+
+
+def purchase_features(purchases: DataFrame) -> DataFrame:
+    """Per customer: spend, mean purchase, number of purchases, days since the last one and online share.
+
+    Repeated rows count once. Days run to the latest purchase of anybody, guests included.
+    """
+    rows = purchases.distinct().select("customer_id", F.to_date("purchased_at").alias("day"), nan_to_null("amount"),
+                                       F.lower(F.trim("channel")).alias("channel"))
+    latest = purchases.agg(F.max(F.to_date("purchased_at")).alias("_latest"))
+    per_customer = rows.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+        _sum0("amount").alias("total_spend"), F.avg("amount").alias("avg_transaction"), F.count(F.lit(1)).alias("purchase_frequency"),
+        F.max("day").alias("_day"), F.avg((F.col("channel") == "online").cast("double")).alias("online_ratio"))
+    return per_customer.crossJoin(F.broadcast(latest)).select(
+        "customer_id", "total_spend", "avg_transaction", "purchase_frequency",
+        F.datediff("_latest", "_day").alias("days_since_last_purchase"), "online_ratio")
+
+
 def customer_features(sales: DataFrame, as_of, key: str = "customer_id") -> DataFrame:
     """Per customer (or any entity key): total spend, mean transaction, purchase rows, days since the
     last purchase as of ``as_of``, and the mean online share (0 where total sales are not positive)."""
