@@ -4,6 +4,10 @@ A page is read as a row of tags and words. Words in places that usually hold con
 positive, words in menus, footers or adverts and most tags negative. The weights are log odds
 counted on pages that mark their own content (``<article>`` or ``<main>``). One linear scan
 finds the stretch with the largest sum; unwanted parts inside it are left out.
+
+Names such as "sidebar" mark a part as unwanted, but they also stand on wrappers of whole
+pages ("with-sidebar") and on sections of an article ("related-work"). So a part that holds
+the page's content is never unwanted, nor is one that mostly holds content on other pages.
 """
 
 from __future__ import annotations
@@ -12,6 +16,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 from html import unescape
 
 import pandas as pd
@@ -32,50 +37,119 @@ UNWANTED_TAGS = set("aside button dialog fieldset footer form head header menu n
 UNWANTED_NAME = re.compile(r"(?:^|[\s_-])(ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|masthead|menu|modal|nav\w*|"
                            r"newsletter|notice|pager|pagination|popup|promo\w*|related|respond|share|sharing|sidebar|social|sponsor\w*|"
                            r"subscribe|toolbar|widget)(?=$|[\s_-])", re.I)
+#: Names of parts that may hold whole paragraphs and still aren't the page's own text.
+OTHER_PROSE = re.compile(r"(?:^|[\s._-])(ads?|advert\w*|comments?|consent|cookies?|disqus|newsletter|promo\w*|respond|sponsor\w*|subscribe)(?=$|[\s_-])", re.I)
+#: Names of articles that are comments or teasers; "has-comments" is none.
+OTHER_ARTICLE = re.compile(r"(?:^|\s)(comments?|related|promo\w*|sponsor\w*)(?=$|[\s_-])", re.I)
+#: Elements that hold no main text, however much of the page they take.
+NEVER_WRAPPERS = set("aside button dialog footer head menu nav title".split())
+#: Words without a tag in between that make running text.
+RUNNING = 20
+
+
+@dataclass(slots=True)
+class Element:
+    """An element of a page, with the place of the one around it and its words outside links."""
+
+    tag: str
+    names: str
+    parent: int
+    words: int = 0
+    flagged: int = 0  # how many elements from here up have an unwanted tag or name
+    holds_content: bool = False
+    key: str = "page"
+    unwanted: bool = False
+    inside: bool = False  # within marked content
+
+
+def read_page(html: str) -> tuple[list[Element], list[tuple[int, str, str, int]]]:
+    """The elements, parents first, and the tags and texts in order, as (element, tag, text, words)."""
+    elements, pieces, stack = [Element("", "", 0)], [], [0]
+    at, linked = 0, False
+
+    def add_text(text):
+        pieces.append((stack[-1], "", text, words := len(text.split())))
+        elements[stack[-1]].words += 0 if linked else words
 
-
-def runs(html: str) -> Iterator[tuple[str, str, bool, bool]]:
-    """The page in order, as (key, text, unwanted, labelled).
-
-    Tags come as ("<name>", "", ...), text with the key of its place: the nearest named or
-    unwanted element around it, or its block. ``labelled`` tells text inside marked content.
-    """
-    stack: list[tuple[str, str, bool, bool]] = []  # tag, key, unwanted, labelled
-    at = 0
     for m in MARKUP.finditer(html):
-        _, key, unwanted, labelled = stack[-1] if stack else ("", "page", False, False)
         if m.start() > at:
-            yield key, html[at:m.start()], unwanted, labelled
+            add_text(html[at:m.start()])
         at = m.end()
         if not (tag := (m[3] or "").lower()):
             continue
+        pieces.append((stack[-1], tag, "", 0))
+        if tag == "a":
+            linked = not m[2]
         if m[2]:
-            if any(frame[0] == tag for frame in stack[-50:]):
-                while stack.pop()[0] != tag:
+            if any(elements[e].tag == tag for e in stack[-50:]):
+                while elements[stack.pop()].tag != tag:
                     pass
         elif tag not in VOID and tag not in INLINE:
-            if tag in ("p", "li") and stack and stack[-1][0] == tag:
-                _, key, unwanted, labelled = (stack.pop(), stack[-1] if stack else ("", "page", False, False))[1]
+            if tag in ("p", "li") and elements[stack[-1]].tag == tag:
+                stack.pop()
             names = " ".join(filter(None, (x for found in NAMES.findall(m[4]) for x in found)))
-            # A class on the content element itself ("article has-comments") doesn't disqualify it.
-            bad = tag in UNWANTED_TAGS and not (tag == "header" and labelled) or tag not in CONTENT | {"body", "html"} and bool(UNWANTED_NAME.search(names))
-            if tag in CONTENT and UNWANTED_NAME.search(names) and re.search(r"comment|related|promo|sponsor", names, re.I):
-                bad = True
-            own = f"{tag}.{names.lower()}" if names and tag not in CONTENT else tag
-            stack.append((tag, key if unwanted else own, unwanted or bad, (labelled or tag in CONTENT) and not (unwanted or bad)))
-        yield f"<{tag}>", "", unwanted, labelled
+            elements.append(Element(tag, names.lower(), stack[-1]))
+            stack.append(len(elements) - 1)
     if at < len(html):
-        _, key, unwanted, labelled = stack[-1] if stack else ("", "page", False, False)
-        yield key, html[at:], unwanted, labelled
+        add_text(html[at:])
+    return elements, pieces
+
+
+def judge(elements: list[Element], weights: dict[str, float]) -> None:
+    """Set the key of each element, whether it is unwanted and whether it lies within marked content."""
+    for e in reversed(elements[1:]):
+        elements[e.parent].words += e.words
+    content = []
+    for e in elements[1:]:
+        # A class on the content element itself ("article has-comments") doesn't disqualify it.
+        own = OTHER_ARTICLE.search(e.names) if e.tag in CONTENT else e.tag in UNWANTED_TAGS or e.tag not in ("body", "html") and UNWANTED_NAME.search(e.names)
+        e.flagged = elements[e.parent].flagged + bool(own)
+        if e.tag in CONTENT and not own:
+            content.append(e)
+    # Comments and teasers are often articles too, so the content is what the fewest unwanted parts surround.
+    fewest = min((e.flagged for e in content), default=0)
+    for e in (c for c in content if c.flagged == fewest):
+        while e is not elements[0] and not e.holds_content:
+            e.holds_content, e = True, elements[e.parent]
+    for e in elements[1:]:
+        up = elements[e.parent]
+        own = f"{e.tag}.{e.names}" if e.names and e.tag not in CONTENT else e.tag
+        bad = e.flagged > up.flagged and not e.holds_content
+        if bad and e.tag not in CONTENT:
+            if up.inside and e.tag in ("header", "div") and {m[1] for m in UNWANTED_NAME.finditer(e.names)} <= {"header"}:
+                bad = False  # an article's own header holds its title
+            elif e.tag not in UNWANTED_TAGS and weights.get(own, 0.0) > 0:
+                bad = False
+            elif not content and e.tag not in NEVER_WRAPPERS:
+                bad = e.words <= elements[0].words * (0.9 if OTHER_PROSE.search(e.names) else 0.5)
+        e.key, e.unwanted = up.key if up.unwanted else own, up.unwanted or bad
+        e.inside = up.inside or e.tag in CONTENT and not e.unwanted
+
+
+def runs(html: str, weights: dict[str, float]) -> Iterator[tuple[str, str, int, Element]]:
+    """The page in order, as (key, text, words, element around it).
+
+    Tags come as ("<name>", "", 0, ...), text with the key of its place: the nearest named or
+    unwanted element around it, or its block.
+    """
+    elements, pieces = read_page(html)
+    judge(elements, weights)
+    for place, tag, text, words in pieces:
+        yield f"<{tag}>" if tag else elements[place].key, text, words, elements[place]
 
 
 def count_places(pages: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """How many words or tags of each key lie inside and outside the marked content."""
+    """How many words or tags of each key lie inside and outside the marked content.
+
+    Under an unwanted name only running text counts as inside: a section of an article has
+    some, a share bar has not. Adverts and comments have it too, so they never count.
+    """
     inside, outside = Counter(), Counter()
     for batch in pages:
         for html in batch["html"]:
-            for key, text, _, labelled in runs(html):
-                (inside if labelled else outside)[key] += len(text.split()) if text else 1
+            for key, text, words, place in runs(html, {}):
+                content = place.inside and (not place.unwanted or words >= RUNNING and not OTHER_PROSE.search(key) and key.split(".")[0] not in UNWANTED_TAGS)
+                (inside if content else outside)[key] += words if text else 1
     keys = [*{*inside, *outside}]
     yield pd.DataFrame({"key": pd.Series(keys, dtype=str), "inside": [float(inside[k]) for k in keys], "outside": [float(outside[k]) for k in keys]})
 
@@ -104,18 +178,18 @@ def best_stretch(scores: list[float]) -> tuple[int, int]:
 
 def main_text(html: str | None, weights: dict[str, float]) -> str:
     """The blocks of the best stretch, one per line, white space inside a block evened out."""
-    page = [*runs(html or "")]
+    page = [*runs(html or "", weights)]
     scores = []
-    for key, text, unwanted, _ in page:
+    for key, text, words, place in page:
         if not text:
             scores.append(max(-2.0, min(0.0, weights.get(key, 0.0))) if key[1:-1] not in INLINE else 0.0)
         else:  # places never seen count as content, unless their element or name speaks against it
-            word = -2.0 if unwanted else max(0.5, min(4.0, weights.get(key, 1.0)))
-            scores.append(word * len(text.split()))
+            word = -2.0 if place.unwanted else max(0.5, min(4.0, weights.get(key, 1.0)))
+            scores.append(word * words)
     start, end = best_stretch(scores)
     blocks = [[]]
-    for key, text, unwanted, _ in page[start:end]:
-        if text and not unwanted:
+    for key, text, _, place in page[start:end]:
+        if text and not place.unwanted:
             blocks[-1].append(text)
         elif key == "<br>":
             blocks[-1].append(" ")

@@ -148,3 +148,19 @@ def test_page_text(spark):
     pages = spark.createDataFrame([(1, PAGE), (2, None), (3, ""), (4, "<nav>Menu</nav>"), (5, "<p>unclosed <b")], "page_id long, html string")
     got = {r.page_id: r.text for r in page_text.extract_text(pages).collect()}
     assert got == {1: "Head & tail\nFirst block goes on.\nSecond block", 2: "", 3: "", 4: "", 5: "unclosed"}
+
+
+def test_page_text_survives_unwanted_names_on_wrappers(spark):
+    article = f"<article><h1>Head</h1><p>{prose(1, 60)}</p><section id='related-work'><h2>Others</h2><p>{prose(2, 40)}</p></section></article>"
+    whole = f"Head\n{prose(1, 60)}\nOthers\n{prose(2, 40)}"
+    plain = f"<p>{prose(3, 60)}</p>"
+    pages = {  # made-up pages
+        f"<div class='with-sidebar'>{article}<div class='sidebar'>Aside</div></div>": whole,
+        f"<div id='page' class='fixed-header'>{article}</div>": whole,
+        f"<form><div>{article}</div></form>": whole,
+        f"<div class='fixed-header'>{plain}</div><footer>Small print</footer>": prose(3, 60),
+        f"<form>{plain}<div class='menu'><a>Home</a></div></form>": prose(3, 60),
+        f"{article}<section class='comments'><article>{prose(5, 90)}</article></section>": whole,
+    }
+    got = page_text.extract_text(spark.createDataFrame([(h,) for h in pages], "html string")).collect()
+    assert {r.html: r.text for r in got} == pages
