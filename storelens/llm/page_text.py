@@ -181,7 +181,9 @@ def main_text(html: str | None, weights: dict[str, float]) -> str:
     page = [*runs(html or "", weights)]
     scores = []
     for key, text, words, place in page:
-        if not text:
+        if place.inside and (place.unwanted or not text):
+            scores.append(0.0)  # left out below anyway, so it must not part a title from its article
+        elif not text:
             scores.append(max(-2.0, min(0.0, weights.get(key, 0.0))) if key[1:-1] not in INLINE else 0.0)
         else:  # places never seen count as content, unless their element or name speaks against it
             word = -2.0 if place.unwanted else max(0.5, min(4.0, weights.get(key, 1.0)))

@@ -164,3 +164,10 @@ def test_page_text_survives_unwanted_names_on_wrappers(spark):
     }
     got = page_text.extract_text(spark.createDataFrame([(h,) for h in pages], "html string")).collect()
     assert {r.html: r.text for r in got} == pages
+
+
+def test_page_text_keeps_what_stands_beyond_unwanted_parts():
+    share = "<ul class='share'>" + "<li>Send it on</li>" * 20 + "</ul>"
+    page = f"<article><h1>Head of five short words</h1>{share}<p>{prose(1, 30)}</p><aside>{prose(2, 200)}</aside><ul><li>Last</li></ul></article>"  # made up
+    weights = {"<li>": -2.0, "<ul>": -2.0, "p": 4.0}
+    assert page_text.main_text(page, weights) == f"Head of five short words\n{prose(1, 30)}\nLast"
