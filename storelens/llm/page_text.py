@@ -14,7 +14,8 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
+from bisect import bisect_right
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
@@ -32,6 +33,11 @@ INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i i
              "strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 CONTENT = {"article", "main"}
+#: Elements valid without an end tag: what a start tag closes, unless one of the second list was opened since.
+CELLS, ROW_GROUPS = ("td", "th"), ("tbody", "thead", "tfoot")
+CLOSES = {"li": (("li",), ("ul", "ol", "menu")), "body": (("head",), ()),
+          **dict.fromkeys(("dt", "dd"), (("dt", "dd"), ("dl",))), **dict.fromkeys(CELLS, (CELLS, ("table", "tr"))),
+          "tr": (("tr", *CELLS), ("table", *ROW_GROUPS)), **dict.fromkeys(ROW_GROUPS, ((*ROW_GROUPS, "tr", *CELLS), ("table",)))}
 #: Elements, and words in class or id names, that stand for something other than the page's own text.
 UNWANTED_TAGS = set("aside button dialog fieldset footer form head header menu nav title".split())
 UNWANTED_NAME = re.compile(r"(?:^|[\s_-])(ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|masthead|menu|modal|nav\w*|"
@@ -65,8 +71,13 @@ class Element:
 def read_page(html: str) -> tuple[list[Element], list[tuple[int, str, str, int]]]:
     """The elements, parents first, and the tags and texts in order, as (element, tag, text, words)."""
     elements, pieces, stack = [Element("", "", 0)], [], [0]
+    opened = defaultdict(list)  # for each tag, where its open elements stand in the stack
     at, linked = 0, False
 
+    def close(depth):
+        while len(stack) > depth:
+            opened[elements[stack.pop()].tag].pop()
+
     def add_text(text):
         pieces.append((stack[-1], "", text, words := len(text.split())))
         elements[stack[-1]].words += 0 if linked else words
@@ -81,14 +92,17 @@ def read_page(html: str) -> tuple[list[Element], list[tuple[int, str, str, int]]
         if tag == "a":
             linked = not m[2]
         if m[2]:
-            if any(elements[e].tag == tag for e in stack[-50:]):
-                while elements[stack.pop()].tag != tag:
-                    pass
+            if opened[tag]:
+                close(opened[tag][-1])
         elif tag not in VOID and tag not in INLINE:
-            if tag in ("p", "li") and elements[stack[-1]].tag == tag:
-                stack.pop()
+            if tag == "p" and elements[stack[-1]].tag == tag:
+                close(len(stack) - 1)
+            ends, limits = CLOSES.get(tag, ((), ()))
+            limit = max((opened[t][-1] for t in limits if opened[t]), default=0)
+            close(min((opened[t][bisect_right(opened[t], limit)] for t in ends if opened[t] and opened[t][-1] > limit), default=len(stack)))
             names = " ".join(filter(None, (x for found in NAMES.findall(m[4]) for x in found)))
             elements.append(Element(tag, names.lower(), stack[-1]))
+            opened[tag].append(len(stack))
             stack.append(len(elements) - 1)
     if at < len(html):
         add_text(html[at:])

@@ -171,3 +171,11 @@ def test_page_text_keeps_what_stands_beyond_unwanted_parts():
     page = f"<article><h1>Head of five short words</h1>{share}<p>{prose(1, 30)}</p><aside>{prose(2, 200)}</aside><ul><li>Last</li></ul></article>"  # made up
     weights = {"<li>": -2.0, "<ul>": -2.0, "p": 4.0}
     assert page_text.main_text(page, weights) == f"Head of five short words\n{prose(1, 30)}\nLast"
+
+
+@pytest.mark.parametrize("part", [
+    "<nav><table><tr>" + "<td>Menu" * 80 + "</nav>", "<form><dl>" + "<dt>Name<dd>Value" * 80 + "</form>", "<aside>" + "<div>Deep" * 80 + "</aside>",
+    "<table><tr><td class='menu'>Menu<td>" + prose(2, 30) + "<tr><td class='ad'>Buy</table>"])
+def test_page_text_after_unclosed_elements(part):
+    text = page_text.main_text(f"{part}<div><p>{prose(1, 60)}</p></div>", {})  # a made-up page
+    assert text.split("\n")[-1] == prose(1, 60) and (prose(2, 30) in text) == (prose(2, 30) in part)
