@@ -3,9 +3,9 @@
 Four formats with checks of their own (e-mail, IP address, card and phone number) always
 count. Beside them, wide generators propose every other run that might identify somebody or
 open something: numbers with separators, mixed letters and digits, values after an equals
-sign. Gradient-boosted trees score these by their shape and the words before them, and a
-threshold per kind, calibrated on held-out candidates, decides. All of it runs as Spark SQL
-expressions and MLlib, each text being read once.
+sign. Those that strict rules confirm count. Gradient-boosted trees score the others by their
+shape and the words before them, and a threshold per kind, calibrated on all candidates,
+decides. All of it runs as Spark SQL expressions and MLlib, each text being read once.
 """
 
 from __future__ import annotations
@@ -39,10 +39,13 @@ FORMATS = {
     "card": (r"[0-9][ -]?+[0-9][ -]?+[0-9][ -]?+[0-9][ -]?+[0-9][ -]?+[0-9]", r"[0-9]++(?:[ -][0-9]++)*+"),
     "phone": (r"\+[0-9]", r"\+[0-9][ ().0-9-]+[0-9]"),
     "secret": (r"[0-9]", r"(?<![\p{L}0-9])(?=[A-Za-z0-9_/+-]{12})(?=[A-Za-z_/+-]*+[0-9])(?=[0-9_/+-]*+[A-Za-z])[A-Za-z0-9_/+-]++"),
+    "value": (r"=", r"(?<=[=][ ]?[\"']?)(?<![=][=])(?:[.:?]*+[^\s\"'&;,<>()=.:?]++)++"),
     "number": (r"[0-9]", r"(?<![\p{L}0-9])\(?[0-9]++(?:[() ./-]++[0-9]++)*+"),
 }
 #: Words that announce a secret or a number, in front of it.
 ANNOUNCE = r"(?i)(pass(word|phrase)?|pwd|token|secret|api.?key|access.?key|auth)\W*$"
+#: Settings that are no secrets, whatever stands before them.
+PLACEHOLDER = r"(?i)^(true|false|null|none|nil|undefined|yes|no|on|off|required|optional|\W*)$"
 ANNOUNCE_NUMBER = r"(?i)(tel|phone|fax|mobile|call|iban|account|ssn|passport|id)\W*$"
 FEATURES = ["length", "digits", "upper", "lower", "separators", "hex", "announced", "number_announced", "assigned", "quoted", "all_upper"]
 SPAN = "array<struct<start:int,kind_no:int,end:int,match:string,before:string>>"
@@ -54,9 +57,9 @@ def luhn(digits: Column) -> Column:
     return F.aggregate(value, F.lit(0), lambda total, v: total + F.when(v > 9, v - 9).otherwise(v)) % 10 == 0
 
 
-def spans(text: Column, kind: str) -> Column:
+def spans(text: Column, kind: str, form: str | None = None) -> Column:
     """Leftmost, non-overlapping matches of a format with their places in code points and the text before."""
-    hint, pattern = FORMATS[kind]
+    hint, pattern = FORMATS[form or kind]
     pairs = F.arrays_zip(F.regexp_extract_all(text, F.lit(rf"(?s)\G(.*?)({pattern})"), F.lit(1)).alias("gap"),
                          F.regexp_extract_all(text, F.lit(rf"(?s)\G(.*?)({pattern})"), F.lit(2)).alias("match"))
     start = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("found"))
@@ -88,7 +91,7 @@ def find_spans(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     text = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc_id"),
                        F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     base = F.concat(*[valid_spans(F.col("text"), kind) for kind in BASE_KINDS])
-    wide = F.concat(spans(F.col("text"), "secret"), spans(F.col("text"), "number"))
+    wide = F.concat(spans(F.col("text"), "secret"), spans(F.col("text"), "secret", "value"), spans(F.col("text"), "number"))
     return text.select("row", "doc_id", F.array_sort(base).alias("base"), wide.alias("wide")).select(
         "row", "doc_id", "base", F.filter("wide", lambda c: ~F.exists(
             "base", lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"]))).alias("wide"))
@@ -112,41 +115,54 @@ def describe(candidates: DataFrame) -> DataFrame:
 def weak_label(match: Column, before: Column) -> Column:
     """1 for candidates that strict formats confirm: published key prefixes, announced values, valid numbers."""
     digits = F.regexp_replace(match, "[^0-9]", "")
-    secret = match.rlike(r"^(AKIA|ASIA)[0-9A-Z]{16}$|^gh[pousr]_[A-Za-z0-9]{36}$") | before.rlike(ANNOUNCE) & (F.length(match) >= 12)
+    secret = match.rlike(r"^(AKIA|ASIA)[0-9A-Z]{16}$|^gh[pousr]_[A-Za-z0-9]{36}$") | before.rlike(ANNOUNCE) & (
+        (F.length(match) >= 12) | before.rlike(r"=\s*[\"']?$") & (F.length(match) >= 4) & ~match.rlike(PLACEHOLDER))
     number = F.length(digits).between(9, 19) & (before.rlike(ANNOUNCE_NUMBER) | match.rlike(r"[0-9]\)?[ .-][0-9]{3}[ .-][0-9]{4}\D*$"))
     return (secret | number).cast("double")
 
 
 @dataclass
 class SpanModel:
-    """Boosted trees and the score from which a candidate of each kind counts; without trees none does."""
+    """Boosted trees and the score from which an unconfirmed candidate of each kind counts; without trees none does."""
 
     trees: PipelineModel | None
     thresholds: dict[int, float]
 
 
 def train(candidates: DataFrame, sample: int = 20_000, trees: int = 10, precision: float = 0.95) -> SpanModel:
-    """Fit on at most ``sample`` candidates, drawn by hash; a quarter of them calibrates the thresholds.
+    """Fit on about ``sample`` candidates, drawn evenly from each kind and label, so seldom ones take part.
 
-    The threshold of a kind is the lowest score at which the share of confirmed candidates
-    is still ``precision``.
+    The threshold of a kind is the lowest score at which the share of confirmed ones among all
+    its candidates is still ``precision``.
     """
-    drawn = (describe(candidates).withColumn("label", weak_label(F.col("match"), F.col("before")))
-             .withColumn("draw", F.xxhash64("doc_id", "start", "match")).orderBy("draw", "doc_id", "start").limit(sample)
-             .select("kind_no", "label", "draw", *FEATURES).checkpoint())
-    fit_on, held = drawn.where("pmod(draw, 4) > 0"), drawn.where("pmod(draw, 4) = 0")
+    labelled = describe(candidates).withColumn("label", weak_label(F.col("match"), F.col("before")))
+    sizes = {(r.kind_no, r.label): r["count"] for r in labelled.groupBy("kind_no", "label").count().collect()}
+    if len({label for _, label in sizes}) < 2:
+        return SpanModel(None, {})
+    share = F.coalesce(*[F.when((F.col("kind_no") == kind) & (F.col("label") == label), sample / len(sizes) / n) for (kind, label), n in sizes.items()])
+    fit_on = labelled.where(F.pmod(F.xxhash64("doc_id", "start", "match"), F.lit(1 << 30)) < share * (1 << 30)).select("label", *FEATURES).checkpoint()
     if fit_on.select("label").distinct().count() < 2:
         return SpanModel(None, {})
     model = Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"),
                              GBTClassifier(maxIter=trees, maxDepth=3, stepSize=0.3, seed=7)]).fit(fit_on)
-    best_first = Window.partitionBy("kind_no").orderBy(F.desc("score")).rangeBetween(Window.unboundedPreceding, 0)
-    scored = scores(model, held).withColumn("share", F.avg("label").over(best_first))
-    return SpanModel(model, {r.kind_no: r.low for r in scored.where(F.col("share") >= precision)
-                             .groupBy("kind_no").agg(F.min("score").alias("low")).collect()})
+    # Scores have four places, so the counts stay small whatever the number of candidates.
+    counts = scores(model, labelled).groupBy("kind_no", "score").agg(F.count("*").alias("n"), F.sum("label").alias("confirmed"))
+    best_first = Window.partitionBy("kind_no").orderBy(F.desc("score"))
+    reached = counts.withColumn("share", F.sum("confirmed").over(best_first) / F.sum("n").over(best_first)).where(F.col("share") >= precision)
+    return SpanModel(model, {r.kind_no: r.low for r in reached.groupBy("kind_no").agg(F.min("score").alias("low")).collect()})
 
 
 def scores(trees: PipelineModel, candidates: DataFrame) -> DataFrame:
-    return trees.transform(candidates).withColumn("score", vector_to_array("probability")[1])
+    return trees.transform(candidates).withColumn("score", F.floor(vector_to_array("probability")[1] * 10_000) / 10_000)
+
+
+def accept(model: SpanModel, candidates: DataFrame) -> DataFrame:
+    """The candidates that count, with a score: 1 for confirmed ones, that of the trees for others."""
+    confirmed = weak_label(F.col("match"), F.col("before")) == 1
+    if not model.thresholds:
+        return candidates.where(confirmed).withColumn("score", F.lit(1.0))
+    limit = F.coalesce(*[F.when(F.col("kind_no") == kind, low) for kind, low in model.thresholds.items()], F.lit(1.0))
+    return scores(model.trees, describe(candidates)).withColumn("score", F.when(confirmed, 1.0).otherwise(F.col("score"))).where(F.col("score") >= limit)
 
 
 def _listed(found: Column) -> Column:
@@ -161,23 +177,20 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     (digest of their spans), spans (all spans, ``kind:start:end`` in code points, joined by
     commas in order of start and kind) and found (the same as structs with the matched text).
     Null and empty texts have no spans. Repeated rows are each searched. Where accepted
-    candidates overlap, the one with the higher score stays, then the earlier one.
+    candidates overlap, the one with the higher score stays, then the earlier, then the longer
+    one. Where all candidates or none are confirmed, there is nothing to learn and the
+    confirmed ones count.
     """
     checkpoint_root(docs.sparkSession)
     rows = find_spans(docs, id_col, text_col).checkpoint()
     candidates = rows.select("row", "doc_id", F.explode("wide").alias("c")).select("row", "doc_id", "c.*")
     model = train(candidates)
-    if model.thresholds:
-        limit = F.create_map(*[F.lit(x) for pair in model.thresholds.items() for x in pair])
-        accepted = (scores(model.trees, describe(candidates)).where(F.col("score") >= F.element_at(limit, F.col("kind_no")))
-                    .groupBy("row").agg(F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("rank"), "start", "kind_no", "end", "match", "before"))).alias("more")))
-        none_yet = F.array().cast(SPAN)
-        apart = F.aggregate("more", none_yet, lambda kept, c: F.when(
-            F.exists(kept, lambda k: (k["start"] < c["end"]) & (c["start"] < k["end"])), kept).otherwise(
-                F.concat(kept, F.array(c.dropFields("rank")))))
-        rows = rows.join(accepted.select("row", apart.alias("more")), "row", "left")
-    else:
-        rows = rows.withColumn("more", F.lit(None).cast(SPAN))
+    accepted = accept(model, candidates).groupBy("row").agg(F.array_sort(F.collect_list(F.struct(
+        (-F.col("score")).alias("rank"), "start", (-F.col("end")).alias("longest"), "kind_no", "end", "match", "before"))).alias("more"))
+    apart = F.aggregate("more", F.array().cast(SPAN), lambda kept, c: F.when(
+        F.exists(kept, lambda k: (k["start"] < c["end"]) & (c["start"] < k["end"])), kept).otherwise(
+            F.concat(kept, F.array(c.dropFields("rank", "longest")))))
+    rows = rows.join(accepted.select("row", apart.alias("more")), "row", "left")
     every = F.array_sort(F.concat("base", F.coalesce("more", F.array().cast(SPAN))))
 
     def total(kind):

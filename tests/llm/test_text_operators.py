@@ -179,3 +179,14 @@ def test_page_text_keeps_what_stands_beyond_unwanted_parts():
 def test_page_text_after_unclosed_elements(part):
     text = page_text.main_text(f"{part}<div><p>{prose(1, 60)}</p></div>", {})  # a made-up page
     assert text.split("\n")[-1] == prose(1, 60) and (prose(2, 30) in text) == (prose(2, 30) in part)
+
+
+def test_personal_data_finds_seldom_secrets(spark):
+    # Made-up credentials, alone and among far more numbers than the trees are fitted on.
+    secrets = [(-1, "set password=correcthorse now"), (-2, "pwd=Tr0ub4dor."), (-3, "token: Zx81kQ77pLm2vB")]
+    want = {-1: "secret:13:25", -2: "secret:4:13", -3: "secret:7:21"}
+    numbers = spark.range(300).selectExpr("id doc_id", "concat_ws(' and ', transform(sequence(1, 100), i -> id * 100 + i)) text")
+    alone = spark.createDataFrame(secrets, "doc_id long, text string")
+    for docs in (alone, alone.unionByName(numbers)):
+        got = {r.doc_id: r.spans for r in personal_data.find_personal_data(docs).where("spans != ''").collect()}
+        assert got == want
