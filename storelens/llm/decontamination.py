@@ -1,13 +1,12 @@
-"""Benchmark passages inside documents, found by fingerprints of item-sized windows.
+"""Benchmark passages inside documents, found by item-sized windows.
 
 1. Every benchmark item names a few of its five-word shingles as anchors: so many that a
    window without any of them cannot be similar enough.
 2. Where a document holds an anchor, the windows that line up with the item are cut out of
-   it. Documents are read once and no text is shuffled.
-3. Windows and items get 64-bit SimHash fingerprints over their words. Fingerprints at most
-   ``RADIUS`` bits apart agree in at least one of ``RADIUS + 1`` blocks of bits, so a join on
-   blocks finds every such pair.
-4. The weighted share of common shingles decides; a shingle weighs as much as it has letters.
+   it. Documents are read once.
+3. The weighted share of common shingles decides for each such window; a shingle weighs as
+   much as it has letters. No other filter comes before, so passages whose edges were cut off
+   are found as well.
 """
 
 from __future__ import annotations
@@ -18,7 +17,6 @@ from pyspark.sql import functions as F
 from storelens.session import checkpoint_root
 
 SHINGLE = 5
-RADIUS = 11
 #: Anchors that one scan looks up; a larger benchmark takes several scans.
 ANCHORS_PER_SCAN = 200_000
 
@@ -52,13 +50,6 @@ def simhash(words: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(0), F.lit(63)), F.lit(0).cast("long"), with_bit)
 
 
-def blocks(fingerprint: Column) -> Column:
-    """The fingerprint cut into ``RADIUS + 1`` runs of bits, as (number, bits) structs."""
-    cuts = [64 * k // (RADIUS + 1) for k in range(RADIUS + 2)]
-    return F.array(*[F.struct(F.lit(k).alias("block"), F.shiftrightunsigned(fingerprint, low).bitwiseAND(F.lit((1 << high - low) - 1)).alias("bits"))
-                     for k, (low, high) in enumerate(zip(cuts, cuts[1:]))])
-
-
 def total(shingles: Column) -> Column:
     return F.aggregate(shingles, F.lit(0), lambda n, s: n + s["weight"])
 
@@ -86,7 +77,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     and empty documents hold nothing; rows that repeat an id count together.
     """
     checkpoint_root(docs.sparkSession)
-    items = describe_items(benchmark, similarity).checkpoint()
+    items = describe_items(benchmark, similarity).withColumn("item", F.monotonically_increasing_id()).checkpoint()
     named = items.select(F.explode("anchors").alias("a")).select("a.*").distinct().limit(ANCHORS_PER_SCAN + 1).collect()
     anchors, rare = [r.hash for r in named], sorted({r.rare for r in named})
     if len(anchors) > ANCHORS_PER_SCAN:
@@ -105,27 +96,24 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
             .select("doc_id", "place", F.xxhash64(F.slice("words", F.col("place"), SHINGLE)).alias("anchor"),
                     F.greatest(F.col("place") - longest, F.lit(1)).alias("from_word"), "words")
             .withColumn("words", F.slice("words", F.col("from_word"), F.lit(2 * longest + SHINGLE))))
-    aligned = items.select(F.size("item_words").alias("n_words"), F.explode("anchors.hash").alias("anchor"), "item_words").select(
-        "n_words", "anchor", F.explode(F.filter(F.sequence(F.lit(1), F.col("n_words")), lambda i: F.xxhash64(
-            F.slice("item_words", i, SHINGLE)) == F.col("anchor"))).alias("offset")).distinct()
+    aligned = items.select("item", F.size("item_words").alias("n_words"), F.explode("anchors.hash").alias("anchor"), "item_words").select(
+        "item", "n_words", "anchor", F.explode(F.filter(F.sequence(F.lit(1), F.col("n_words")), lambda i: F.xxhash64(
+            F.slice("item_words", i, SHINGLE)) == F.col("anchor"))).alias("offset"))
     windows = (near.join(aligned, "anchor").withColumn("first_word", F.greatest(F.col("place") - F.col("offset") + 1, F.lit(1)))
                .withColumn("window", F.slice("words", F.col("first_word") - F.col("from_word") + 1, F.col("n_words")))
-               .groupBy("doc_id", "first_word", "n_words").agg(F.first("window").alias("window"))
-               .withColumn("print", simhash(F.col("window"))))
-    # A pair that agrees in several blocks is compared once.
-    pairs = (windows.withColumn("b", F.explode(blocks(F.col("print"))))
-             .join(items.withColumn("b", F.explode(blocks(F.col("item_print")))).withColumn("n_words", F.size("item_words")), ["b", "n_words"])
-             .withColumn("distance", F.bit_count(F.col("print").bitwiseXOR(F.col("item_print")))).where(F.col("distance") <= RADIUS)
-             .groupBy("doc_id", "item_id", "first_word", "n_words")
-             .agg(F.first("distance").alias("distance"), F.first("window").alias("window"), F.first("item_shingles").alias("item_shingles")))
+               .select("doc_id", "item", "first_word", "n_words", "window").distinct())
+    # One scan's items are as bounded as its anchors, so every task can hold them.
+    pairs = windows.join(F.broadcast(items.select("item", "item_id", "item_print", "item_shingles")), "item")
     # Aggregates keep each step's result, so no expression is worked out again for the next.
     weighed = pairs.withColumn("s", F.explode(F.array(F.struct(shingles_of(F.col("window")).alias("own"), F.col("item_shingles").alias("item")))))
     common = total(F.array_intersect("s.own", "s.item"))
     candidates = weighed.withColumn("w", F.explode(F.array(F.struct(common.alias("common"), total(F.col("s.own")).alias("own"), total(F.col("s.item")).alias("item")))))
     share = F.col("w.common") / (F.col("w.own") + F.col("w.item") - F.col("w.common"))
     best = Window.partitionBy("doc_id", "item_id").orderBy(F.desc("similarity"), "first_word", "n_words")
-    return (candidates.select("doc_id", "item_id", "first_word", "n_words", "distance", share.alias("similarity"))
-            .where(F.col("similarity") >= similarity).withColumn("_rank", F.row_number().over(best)).where("_rank = 1").drop("_rank"))
+    distance = F.bit_count(simhash(F.col("window")).bitwiseXOR(F.col("item_print")))
+    return (candidates.select("doc_id", "item_id", "first_word", "n_words", "window", "item_print", share.alias("similarity"))
+            .where(F.col("similarity") >= similarity).withColumn("_rank", F.row_number().over(best)).where("_rank = 1")
+            .select("doc_id", "item_id", "first_word", "n_words", distance.alias("distance"), "similarity"))
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",

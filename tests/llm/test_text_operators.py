@@ -190,3 +190,25 @@ def test_personal_data_finds_seldom_secrets(spark):
     for docs in (alone, alone.unionByName(numbers)):
         got = {r.doc_id: r.spans for r in personal_data.find_personal_data(docs).where("spans != ''").collect()}
         assert got == want
+
+
+def test_benchmark_passages_cut_at_either_end(spark):
+    def shingles(words):
+        return {tuple(words[k:k + 5]) for k in range(len(words) - 4)}
+
+    def weight(found):
+        return sum(len("".join(s)) for s in found)
+
+    items, docs, want = [], [], set()
+    for i in range(40):
+        item = [f"{WORDS[(i + k * k) % len(WORDS)]}{hashlib.md5(f'{i} {k}'.encode()).hexdigest()[:k % 5]}" for k in range(20 + i)]
+        items.append((i, " ".join(item)))
+        for cut in range(1, 6):
+            other = [f"other{i}x{k}" for k in range(cut)]
+            for end, words in enumerate((other + item[cut:], item[:-cut] + other)):
+                docs.append((i * 100 + cut * 10 + end, " ".join(words)))
+                own, whole = shingles(words), shingles(item)
+                if weight(own & whole) >= 0.8 * weight(own | whole):
+                    want.add((docs[-1][0], i))
+    got = decontamination.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert len(want) > 50 and {(r.doc_id, r.item_id) for r in got.collect()} == want
