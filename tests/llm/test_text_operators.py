@@ -212,3 +212,18 @@ def test_benchmark_passages_cut_at_either_end(spark):
                     want.add((docs[-1][0], i))
     got = decontamination.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
     assert len(want) > 50 and {(r.doc_id, r.item_id) for r in got.collect()} == want
+
+
+def test_licenses_in_full_and_in_headers(spark):
+    folder = os.path.join(os.path.dirname(licenses.__file__), "license_texts")
+    full = {}
+    for name in licenses.KINDS:
+        with open(os.path.join(folder, f"{name}.txt"), encoding="utf-8") as file:
+            full[name] = file.read()
+    header = """Some words.\n\nLicensed under the Apache License, Version 2.0 (the "License");\nyou may not use this file except in compliance with the License.
+You may obtain a copy of the License at\n\n    http://www.apache.org/licenses/LICENSE-2.0\n\nOther words."""
+    texts = {**full, "header": header, "reserved": "A story.\nAll rights reserved.\nThe end."}
+    got = licenses.scan_licenses(spark.createDataFrame([*texts.items()], "doc_id string, text string")).collect()
+    found = {(r.doc_id, r.license_id) for r in got}
+    assert found == {*((n, n) for n in full), ("header", "Apache-2.0"), ("reserved", "All-rights-reserved")}
+    assert all(r.first_place == -1 for r in got if r.doc_id in full)
