@@ -196,6 +196,12 @@ def link_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
-    """The documents with one of each group of near copies, the smallest id, with all their columns."""
-    kept = link_near_copies(docs, id_col, text_col, size, percent).where("doc_id = component_id").select(F.col("doc_id").alias("_kept_id"))
-    return docs.join(kept, F.col(id_col) == F.col("_kept_id"), "left_semi")
+    """The documents with one of each group of near copies, the smallest id, with all their columns.
+
+    Null ids come after all others, so such a document stays unless it copies one with an id.
+    Texts that share an id are compared each on its own; rows equal in both stay together.
+    """
+    key = F.struct(F.col(id_col).isNull().alias("missing"), F.col(id_col).alias("id"), F.xxhash64(F.coalesce(F.col(text_col), F.lit(""))).alias("text"))
+    keyed = docs.select(key.alias("key"), F.col(text_col).alias("text"))
+    kept = link_near_copies(keyed, "key", "text", size, percent).where("doc_id = component_id").select(F.col("doc_id").alias("_kept"))
+    return docs.withColumn("_key", key).join(kept, F.col("_key") == F.col("_kept"), "left_semi").drop("_key")

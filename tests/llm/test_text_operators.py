@@ -227,3 +227,10 @@ You may obtain a copy of the License at\n\n    http://www.apache.org/licenses/LI
     found = {(r.doc_id, r.license_id) for r in got}
     assert found == {*((n, n) for n in full), ("header", "Apache-2.0"), ("reserved", "All-rights-reserved")}
     assert all(r.first_place == -1 for r in got if r.doc_id in full)
+
+
+def test_near_copies_with_null_and_shared_ids(spark):
+    base, other, third = (" ".join(f"{w}{k}{n}" for n in range(6) for w in WORDS) for k in "abc")
+    rows = [(None, base), (None, other + " more"), (1, other), (2, third), (2, prose(3, 9)), (3, third + " more"), (4, prose(3, 9)), (None, None)]
+    left = near_copies.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {(r.doc_id, r.text) for r in left.collect()} == {rows[i] for i in (0, 2, 3, 4, 7)} and left.columns == ["doc_id", "text"]
