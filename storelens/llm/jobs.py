@@ -10,7 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.llm import chat, decontamination, exact_dedup, licenses, near_copies, page_text, personal_data, pieces, quality, token_counts
+from storelens.llm import (chat, decontamination, exact_dedup, language_model, licenses, near_copies, page_text, personal_data, pieces, quality, source_audit,
+                           token_alignment, token_counts)
 from storelens.sources.tables import table_path
 
 
@@ -86,3 +87,21 @@ def document_copies(spark: SparkSession, folder: str) -> DataFrame:
 def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     return near_copies.link_near_copies(table(spark, folder, "documents"), size=3, percent=90)
+
+
+def token_alignments(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary line up in every document."""
+    files = [tokenizer_path(name, tokenizers) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    return token_alignment.align_tokens(table(spark, folder, "documents"), *files)
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language lie apart, and the terms that tell each one."""
+    return source_audit.audit_sources(table(spark, folder, "documents"))
+
+
+def document_log_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under a model learned from six sevenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    scored = language_model.score_texts(table(spark, folder, "documents"), ~held_out)
+    return scored.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
