@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from storelens.llm.ngram_trie import NgramTrie
 from storelens.llm.shingles import mix, word_hashes
-from storelens.llm.slices import even_batches
+from storelens.llm.slices import even_batches, pack, unpack
 from storelens.session import checkpoint_root
 
 #: The token at the end of each text; the first word of a text stands after it, too.
@@ -35,14 +35,6 @@ HASHED_BYTES = 4_000_000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
-def pack(values: np.ndarray) -> bytes:
-    return pa.compress(values.tobytes(), codec="zstd", asbytes=True)
-
-
-def unpack(data: bytes, size: int, kind: type) -> np.ndarray:
-    return np.frombuffer(pa.decompress(data, size * np.dtype(kind).itemsize, codec="zstd"), kind)
-
-
 def text_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashed tokens of all texts in a row, each text closed by ``END``, and how many each text has."""
     data = b" ".join(texts.cast(pa.binary()).to_pylist()) + b" "

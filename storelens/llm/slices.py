@@ -36,3 +36,13 @@ def by_slices(work: Callable[[pa.Array], pa.Array], values: pa.Array, kind: pa.D
     """The results of ``work`` on slices of a string column, as one array."""
     done = [work(values.slice(start, n)).cast(kind) for start, n in _cuts(_bytes(values))]
     return pa.concat_arrays(done) if done else pa.array([], kind)
+
+
+def pack(values: np.ndarray) -> bytes:
+    """Numbers as compressed bytes."""
+    return pa.compress(values.tobytes(), codec="zstd", asbytes=True)
+
+
+def unpack(data: bytes, size: int, kind: type) -> np.ndarray:
+    """``size`` packed numbers again."""
+    return np.frombuffer(pa.decompress(data, size * np.dtype(kind).itemsize, codec="zstd"), kind)

@@ -20,7 +20,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storelens.llm.slices import even_batches
+from storelens.llm.slices import even_batches, pack, unpack
 from storelens.llm.token_counts import safe_pieces
 from storelens.session import checkpoint_root
 
@@ -64,7 +64,7 @@ def byte_level(path: str) -> Vocabulary:
     tokenizer.encode_special_tokens = True
     alphabet = byte_alphabet()
     spelling = [tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size())]
-    return Vocabulary(lambda texts: [e.ids for e in tokenizer.encode_batch([" " + t for t in texts], add_special_tokens=False)],
+    return Vocabulary(lambda texts: [e.ids for e in tokenizer.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)],
                       [bytes(alphabet[c] for c in s) if all(c in alphabet for c in s) else s.encode() for s in spelling])
 
 
@@ -125,12 +125,8 @@ class Aligned:
         """The two ids of each link in one number."""
         return self.a_ids[self.link_a] << 32 | self.b_ids[self.link_b]
 
-    def per_part(self, parts: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
-        if weights is None:
-            return np.bincount(parts, minlength=len(self.faulty))
-        total = np.zeros(len(self.faulty), np.int64)
-        np.add.at(total, parts, weights)
-        return total
+    def per_part(self, parts: np.ndarray) -> np.ndarray:
+        return np.bincount(parts, minlength=len(self.faulty))
 
     def written_groups(self) -> list[str]:
         """Per part its groups: A ids, a bar, B ids, a semicolon."""
@@ -176,24 +172,66 @@ def per_text(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.diff(np.append(0, np.cumsum(values))[ends])
 
 
-def pair_counts(docs: DataFrame, a_name: str, b_name: str) -> DataFrame:
-    """How many links hold each pair of ids, over all texts: pair, links, and whether no other pair of the B id has more."""
+def align_slices(docs: DataFrame, a_name: str, b_name: str) -> DataFrame:
+    """One row per slice of texts, tokens and links worked out once: lists with one value per text, and all links packed."""
 
-    def count(batches):
+    def work(batches):
         a, b = byte_level(SparkFiles.get(a_name)), sentence_pieces(SparkFiles.get(b_name))
         for batch in even_batches(batches):
-            parts, places, ends = distinct_parts(batch.column(0).to_pylist())
+            parts, places, ends = distinct_parts(batch.column(1).to_pylist())
             found = align_parts(parts, a, b)
-            whole = np.repeat(per_text(found.faulty[places], ends) == 0, np.diff(ends))
-            uses = np.bincount(places[whole], minlength=len(parts))
-            pairs, at = np.unique(found.pairs, return_inverse=True)
-            links = np.zeros(len(pairs), np.int64)
-            np.add.at(links, at, uses[found.link_part])
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[links > 0]), pa.array(links[links > 0])], ["pair", "links"])
+            kept = per_text(found.faulty[places], ends) == 0
+            part, groups, order = found.link_part, found.written_groups(), places.tolist()
+            digests = [hashlib.sha256("".join([groups[k] for k in order[start:end]])[:-1].encode()).hexdigest() if keep and end > start else ""
+                       for start, end, keep in zip(ends[:-1].tolist(), ends[1:].tolist(), kept.tolist())]
+            counts = [per_text(found.per_part(p)[places], ends) * kept for p in (found.a_part, found.b_part, part[found.cut], part)]
+            by_part = np.argsort(part, kind="stable")
+            pairs, pair_of = np.unique(found.pairs[by_part], return_inverse=True)
+            # Texts that either tokenizer changes keep no parts, so nothing of them is counted.
+            places, sizes = places[np.repeat(kept, np.diff(ends))], np.diff(ends) * kept
+            lists = [batch.column(0), *[pa.array(c, pa.int64()) for c in (*counts, sizes)], pa.array(digests, pa.string())]
+            packed = [pairs, pair_of.astype(np.int32), found.per_part(part).astype(np.int32), places.astype(np.int32)]
+            yield pa.RecordBatch.from_arrays([*[pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c) for c in lists],
+                                              pa.array([[len(c) for c in packed]], pa.list_(pa.int64())), *[pa.array([pack(c)], pa.binary()) for c in packed]],
+                                             ["doc_id", *COLUMNS[:4], "parts", "groups_sha256", "lengths", "pairs", "pair_of", "links_of", "places"])
+
+    return docs.mapInArrow(work, f"doc_id array<{dict(docs.dtypes)['doc_id']}>, {', '.join(f'{c} array<long>' for c in (*COLUMNS[:4], 'parts'))}, groups_sha256 array<string>, "
+                                 "lengths array<long>, pairs binary, pair_of binary, links_of binary, places binary")
+
+
+class Links:
+    """The links of a slice's distinct parts, part by part, and the parts of its texts."""
+
+    def __init__(self, row: dict):
+        columns = zip(("pairs", "pair_of", "links_of", "places"), row["lengths"], (np.int64, *[np.int32] * 3))
+        self.pairs, self.pair_of, self.links_of, self.places = (unpack(row[name], n, kind) for name, n, kind in columns)
+
+    def uses(self) -> np.ndarray:
+        """How many links of the texts hold each of ``pairs``."""
+        total = np.zeros(len(self.pairs), np.int64)
+        np.add.at(total, self.pair_of, np.repeat(np.bincount(self.places, minlength=len(self.links_of)), self.links_of))
+        return total
+
+    def per_text(self, values: np.ndarray, sizes: list[int]) -> np.ndarray:
+        """A value of each of ``pairs``, added up over the links of each text."""
+        sums = np.append(0, np.cumsum(values[self.pair_of]))[np.append(0, np.cumsum(self.links_of))]
+        return per_text(np.diff(sums)[self.places], np.append(0, np.cumsum(np.array(sizes, np.int64))))
+
+
+def pair_counts(slices: DataFrame) -> DataFrame:
+    """How many links hold each pair of ids, over all texts: pair, links, and whether no other pair of the B id has more."""
+
+    def count(batches):
+        for batch in batches:
+            for row in batch.to_pylist():
+                links = Links(row)
+                uses = links.uses()
+                yield pa.RecordBatch.from_arrays([pa.array(links.pairs[uses > 0]), pa.array(uses[uses > 0])], ["pair", "links"])
 
-    totals = docs.select("text").mapInArrow(count, "pair long, links long").groupBy("pair").agg(F.sum("links").alias("links"))
-    best = totals.groupBy((F.col("pair") % 2**32).alias("b")).agg(F.max("links").alias("most"))
-    return totals.withColumn("b", F.col("pair") % 2**32).join(best, "b").select("pair", "links", (F.col("links") == F.col("most")).alias("best"))
+    totals = (slices.select("lengths", "pairs", "pair_of", "links_of", "places").mapInArrow(count, "pair long, links long")
+              .groupBy("pair").agg(F.sum("links").alias("links")).withColumn("b", F.col("pair") % 2**32))
+    best = totals.groupBy("b").agg(F.max("links").alias("most"))
+    return totals.join(best, "b").select("pair", "links", (F.col("links") == F.col("most")).alias("best"))
 
 
 def align_tokens(docs: DataFrame, a_file: str, b_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -215,43 +253,35 @@ def align_tokens(docs: DataFrame, a_file: str, b_file: str, id_col: str = "doc_i
         context.addFile(file)
     a_name, b_name = (file.rstrip("/").rsplit("/", 1)[-1] for file in (a_file, b_file))
     rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    slices = align_slices(rows, a_name, b_name).checkpoint()
     # The table of pairs follows the two vocabularies; however large, workers hold one bounded share of it at a time.
-    counts = pair_counts(rows, a_name, b_name).checkpoint()
+    counts = pair_counts(slices).checkpoint()
     shares = max(1, -(-counts.count() // HELD_PAIRS))
-    kinds = dict(rows.dtypes)
-    schema = f"doc_id {kinds['doc_id']}, text string, {', '.join(f'{c} long' for c in COLUMNS)}, groups_sha256 string"
-    rows = rows.select("*", *[F.lit(0).cast("long").alias(c) for c in COLUMNS], F.lit("").alias("groups_sha256"))
+    for name in COLUMNS[4:]:
+        slices = slices.withColumn(name, F.transform("n_a", lambda _: F.lit(0).cast("long")))
     for share in range(shares):
         table = counts.where(F.pmod(F.xxhash64("pair"), F.lit(shares)) == share).orderBy("pair").toArrow()
-        held = context.broadcast([table.column(i).to_numpy() for i in range(3)])
-        rows = rows.mapInArrow(_measure(a_name, b_name, held), schema)
-    return rows.drop("text")
+        slices = slices.mapInArrow(add_counts(context.broadcast([table.column(i).to_numpy() for i in range(3)])), slices.schema)
+    return slices.select(F.inline(F.arrays_zip("doc_id", *COLUMNS, "groups_sha256")))
 
 
-def _measure(a_name: str, b_name: str, held):
-    """Work out all columns of each text, adding the counts of the ``held`` pairs to those found so far."""
+def add_counts(held):
+    """Add to ``n_best`` and ``count_sum`` of each text what the ``held`` pairs, their counts and marks bring."""
 
-    def measure(batches):
-        a, b = byte_level(SparkFiles.get(a_name)), sentence_pieces(SparkFiles.get(b_name))
+    def work(batches):
         pairs, links, best = held.value
-        for batch in even_batches(batches):
-            parts, places, ends = distinct_parts(batch.column(1).to_pylist())
-            found = align_parts(parts, a, b)
-            kept = per_text(found.faulty[places], ends) == 0
-            asked = found.pairs
-            at = np.minimum(np.searchsorted(pairs, asked), max(0, len(pairs) - 1))
-            known = pairs[at] == asked if len(pairs) else np.zeros(len(asked), bool)
-            part = found.link_part
-            values = [found.per_part(found.a_part), found.per_part(found.b_part), found.per_part(part[found.cut]), found.per_part(part),
-                      found.per_part(part[known], best[at[known]]), found.per_part(part[known], links[at[known]])]
-            columns = [per_text(v[places], ends) * kept for v in values]
-            for i in (4, 5):
-                columns[i] = columns[i] + batch.column(2 + i).to_numpy()
-            groups = found.written_groups()
-            order = places.tolist()
-            digests = [hashlib.sha256("".join([groups[k] for k in order[start:end]])[:-1].encode()).hexdigest() if keep and end > start else ""
-                       for start, end, keep in zip(ends[:-1].tolist(), ends[1:].tolist(), kept.tolist())]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *[pa.array(c, pa.int64()) for c in columns], pa.array(digests, pa.string())],
-                                             ["doc_id", "text", *COLUMNS, "groups_sha256"])
-
-    return measure
+        for batch in batches:
+            for start in range(batch.num_rows):
+                one = batch.slice(start, 1)
+                row = one.to_pylist()[0]
+                own = Links(row)
+                at = np.minimum(np.searchsorted(pairs, own.pairs), max(0, len(pairs) - 1))
+                known = pairs[at] == own.pairs if len(pairs) else np.zeros(len(own.pairs), bool)
+                for name, values in (("n_best", best), ("count_sum", links)):
+                    found = np.zeros(len(own.pairs), np.int64)
+                    found[known] = values[at[known]]
+                    total = own.per_text(found, row["parts"]) + np.array(row[name], np.int64)
+                    one = one.set_column(one.schema.get_field_index(name), name, pa.array([total], pa.list_(pa.int64())))
+                yield one
+
+    return work
