@@ -23,7 +23,7 @@ from storelens.session import checkpoint_root
 
 LOWER_LETTERS = bytes(c | 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
 #: Distinct terms that a worker gathers before it hands them on.
-GATHERED_TERMS = 300_000
+GATHERED_TERMS = 600_000
 #: Shares compared at once, in numbers of eight bytes.
 COMPARED_SHARES = 1 << 21
 
@@ -151,7 +151,9 @@ def audit_sources(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     are ranked by item. Repeated rows each count; an empty table gives an empty result.
     """
     checkpoint_root(docs.sparkSession)
-    cells = term_counts(docs, text_col, lang_col, source_col).groupBy("lang", "source", "term").agg(F.sum("docs").alias("docs"), F.sum("uses").alias("uses"))
+    # Workers have added up their terms already, so one shuffle by language and term serves both aggregates.
+    cells = (term_counts(docs, text_col, lang_col, source_col).repartition("lang", "term")
+             .groupBy("lang", "source", "term").agg(F.sum("docs").alias("docs"), F.sum("uses").alias("uses")))
     terms = (cells.groupBy("lang", "term").agg(F.sum("docs").alias("docs"), F.sum("uses").alias("all_uses"), F.collect_list(F.struct("source", "uses")).alias("by_source"))
              .where(F.col("docs") >= min_docs).select("lang", "term", "all_uses", "by_source").checkpoint())
     uses = terms.select("lang", "term", "all_uses", F.inline("by_source"))
