@@ -40,7 +40,7 @@ def segment_customers(spark: SparkSession, base: str, k: int = 5, restarts: int
         F.col("customer_id").cast("string").alias("id"), F.array(*FEATURES).alias("vec")).persist()
     if points.isEmpty():
         return spark.createDataFrame([], "customer_id long, segment int, distance double")
-    centres, _ = seg.kmeans_sweep(points, [k], restarts=restarts, max_iter=500)
+    centres, _ = seg.kmeans_sweep(points, [k], restarts=restarts)
     model = {"features": FEATURES, "centres": centres[k].tolist(), "scaling": scaling.asDict()}
     spark.createDataFrame([(json.dumps(model),)], "model string").coalesce(1).write.mode("overwrite").json(path + "/model")
     seg.assign(points, centres[k]).select(F.col("id").cast("long").alias("customer_id"), F.col("label").cast("int").alias("segment"),

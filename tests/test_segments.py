@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from storelens.operators import segments as seg
+from storelens.operators.hierarchy import ward
 
 
 def _points(spark, arr, labels=None):
@@ -92,13 +93,53 @@ def test_anchor_segments_use_smallest_ids(spark, blobs):
     assert out["s000"] == 0 and out["s001"] == 1 and out["s002"] == 2
 
 
+def ward_merge(centres: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
+    """Bottom-up Ward merging of weighted centroids down to ``k`` groups; returns a group per centroid.
+
+    The merge cost of two groups is w_a w_b / (w_a + w_b) times their squared
+    centroid distance (the increase in within-group sum of squares).
+    """
+    groups = {i: [i] for i in range(len(centres))}
+    cen = {i: centres[i].astype(float) for i in range(len(centres))}
+    w = {i: float(weights[i]) for i in range(len(centres))}
+    while len(groups) > max(k, 1):
+        keys = sorted(groups)
+        best = None
+        for ai, a in enumerate(keys):
+            for b in keys[ai + 1:]:
+                cost = w[a] * w[b] / (w[a] + w[b]) * float(((cen[a] - cen[b]) ** 2).sum())
+                if best is None or cost < best[0]:
+                    best = (cost, a, b)
+        _, a, b = best
+        cen[a] = (cen[a] * w[a] + cen[b] * w[b]) / (w[a] + w[b])
+        w[a] += w[b]
+        groups[a] += groups.pop(b)
+        del cen[b], w[b]
+    label = np.zeros(len(centres), dtype=int)
+    for g, members in enumerate(sorted(groups.values(), key=min)):
+        label[members] = g
+    return label
+
+
+@pytest.mark.parametrize(("k", "block_rows"), [(3, 2048), (7, 45), (400, 2048)])
+def test_ward_equals_merging_one_pair_at_a_time(spark, k, block_rows):
+    x = np.random.default_rng(4).normal(size=(90, 3)) * [1, 3, 0.5]
+    got = {r["id"]: r["label"] for r in ward(_points(spark, x), k, block_rows).collect()}
+    assert [got[f"s{i:03d}"] for i in range(len(x))] == ward_merge(x, np.ones(len(x)), k).tolist()
+
+
+def test_ward_with_equal_points(spark):
+    points = _points(spark, np.array([[0.0, 0.0]] * 5 + [[1.0, 1.0]] * 4))
+    assert [r["label"] for r in ward(points, 2).orderBy("id").collect()] == [0] * 5 + [1] * 4
+
+
 def test_ward_recovers_planted_blobs_and_matches_merge_cost(spark, blobs):
     x, labels = blobs
-    out = {r["id"]: r["label"] for r in seg.ward(_points(spark, x[:36]), 3).collect()}
+    out = {r["id"]: r["label"] for r in ward(_points(spark, x[:36]), 3).collect()}
     groups = [{out[f"s{i:03d}"] for i in range(b, b + 12)} for b in (0, 12, 24)]
     assert all(len(g) == 1 for g in groups) and len(set().union(*groups)) == 3
     # two points and a far third: the pair merges first
-    lab = seg.ward_merge(np.array([[0.0, 0.0], [0.1, 0.0], [5.0, 5.0]]), np.ones(3), 2)
+    lab = ward_merge(np.array([[0.0, 0.0], [0.1, 0.0], [5.0, 5.0]]), np.ones(3), 2)
     assert lab[0] == lab[1] != lab[2]
 
 
