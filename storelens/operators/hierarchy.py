@@ -55,7 +55,8 @@ def cheapest_merges(clusters: DataFrame, n: int, block_rows: int) -> DataFrame:
     right = clusters.select(F.col("id").alias("rid"), F.col("vec").alias("rvec"), F.col("weight").alias("rweight"), own.alias("rb"), every.alias("ra"))
     found = left.groupBy("a", "b").cogroup(right.groupBy("ra", "rb")).applyInPandas(_nearest_in_block, "id string, cost double, other string")
     pair = F.struct("cost", F.least("id", "other").alias("id"), F.greatest("id", "other").alias("other"))
-    return found.groupBy("id").agg(F.min(pair).alias("pair")).groupBy("pair").count().where("count = 2").select("pair.*")
+    return (found.groupBy("id").agg(F.min(pair).alias("pair")).select("pair.*")
+            .groupBy("id", "other").agg(F.max("cost").alias("cost"), F.count("*").alias("sides")).where("sides = 2").drop("sides"))
 
 
 def _finish(clusters: pd.DataFrame) -> pd.DataFrame:
@@ -98,7 +99,10 @@ def ward_tree(points: DataFrame, block_rows: int = 2048) -> DataFrame:
         merged = merged.select("id", F.coalesce(middle, "vec").alias("vec"), total.alias("weight"), height.alias("height"), "other").checkpoint()
         made = merged.where("other is not null").select(F.col("other").alias("gone"), F.col("id").alias("into"), "height", F.lit(step).alias("step"))
         tree = made if tree is None else tree.unionByName(made)
-        clusters, n, step = merged.drop("other"), merged.count(), step + 1
+        left = merged.count()
+        if left == n:
+            raise ValueError("Ward clustering needs finite coordinates")
+        clusters, n, step = merged.drop("other"), left, step + 1
     last = clusters.withColumn("rest", F.lit(0)).groupBy("rest").applyInPandas(_finish, "gone string, into string, height double, step int")
     return last if tree is None else tree.unionByName(last)
 
