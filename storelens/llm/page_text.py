@@ -7,7 +7,8 @@ finds the stretch with the largest sum; unwanted parts inside it are left out.
 
 Names such as "sidebar" mark a part as unwanted, but they also stand on wrappers of whole
 pages ("with-sidebar") and on sections of an article ("related-work"). So a part that holds
-the page's content is never unwanted, nor is one that mostly holds content on other pages.
+the page's content is never unwanted, nor is a section of an article that holds running text,
+nor, on pages without marked content, one that mostly holds content on other pages.
 """
 
 from __future__ import annotations
@@ -26,8 +27,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Comments, elements whose content is no text, and tags. An unclosed one runs to the end of the page.
+#: In a tag, a quote opens a value only right after an equals sign; elsewhere it is a character like others.
 MARKUP = re.compile(r"<!--(?:.*?-->|.*)|<(script|style|template|noscript|textarea|svg|iframe|select)\b(?:.*?</\1\s*>|.*)"
-                    r"|<[!?][^>]*>?|<(/?)([a-zA-Z][\w:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>?", re.S | re.I)
+                    r"|<[!?][^>]*>?|<(/?)([a-zA-Z][\w:-]*)((?:=\s*(?:\"[^\"]*\"|'[^']*')|[^<>=]+|=)*)>?", re.S | re.I)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
              "strong sub sup time tt u var wbr".split())
@@ -45,6 +47,8 @@ UNWANTED_NAME = re.compile(r"(?:^|[\s_-])(ads?|advert\w*|banner|breadcrumbs?|com
                            r"subscribe|toolbar|widget)(?=$|[\s_-])", re.I)
 #: Names of parts that may hold whole paragraphs and still aren't the page's own text.
 OTHER_PROSE = re.compile(r"(?:^|[\s._-])(ads?|advert\w*|comments?|consent|cookies?|disqus|newsletter|promo\w*|respond|sponsor\w*|subscribe)(?=$|[\s_-])", re.I)
+#: Names of parts of an article that are set beside its text.
+SET_ASIDE = re.compile(r"(?:^|[\s_-])(notice|sidebar)(?=$|[\s_-])", re.I)
 #: Names of articles that are comments or teasers; "has-comments" is none.
 OTHER_ARTICLE = re.compile(r"(?:^|\s)(comments?|related|promo\w*|sponsor\w*)(?=$|[\s_-])", re.I)
 #: Elements that hold no main text, however much of the page they take.
@@ -61,6 +65,7 @@ class Element:
     names: str
     parent: int
     words: int = 0
+    running: bool = False  # holds running text outside links
     flagged: int = 0  # how many elements from here up have an unwanted tag or name
     holds_content: bool = False
     key: str = "page"
@@ -80,7 +85,9 @@ def read_page(html: str) -> tuple[list[Element], list[tuple[int, str, str, int]]
 
     def add_text(text):
         pieces.append((stack[-1], "", text, words := len(text.split())))
-        elements[stack[-1]].words += 0 if linked else words
+        if not linked:
+            elements[stack[-1]].words += words
+            elements[stack[-1]].running |= words >= RUNNING
 
     for m in MARKUP.finditer(html):
         if m.start() > at:
@@ -113,6 +120,7 @@ def judge(elements: list[Element], weights: dict[str, float]) -> None:
     """Set the key of each element, whether it is unwanted and whether it lies within marked content."""
     for e in reversed(elements[1:]):
         elements[e.parent].words += e.words
+        elements[e.parent].running |= e.running
     content = []
     for e in elements[1:]:
         # A class on the content element itself ("article has-comments") doesn't disqualify it.
@@ -132,6 +140,8 @@ def judge(elements: list[Element], weights: dict[str, float]) -> None:
         if bad and e.tag not in CONTENT:
             if up.inside and e.tag in ("header", "div") and {m[1] for m in UNWANTED_NAME.finditer(e.names)} <= {"header"}:
                 bad = False  # an article's own header holds its title
+            elif up.inside and e.tag not in UNWANTED_TAGS:  # the page itself decides, whatever other pages call such a part
+                bad = not e.running or bool(OTHER_PROSE.search(e.names) or SET_ASIDE.search(e.names))
             elif e.tag not in UNWANTED_TAGS and weights.get(own, 0.0) > 0:
                 bad = False
             elif not content and e.tag not in NEVER_WRAPPERS:
@@ -175,7 +185,7 @@ def learn_weights(pages: DataFrame, html_col: str = "html", sample: int = 2000)
     drawn = labelled.where(F.pmod(F.xxhash64("html"), F.lit(share)) == 0)
     counts = (drawn.mapInPandas(count_places, "key string, inside double, outside double").groupBy("key")
               .agg(F.sum("inside").alias("inside"), F.sum("outside").alias("outside")).where("inside + outside >= 5"))
-    return {r.key: math.log((r.inside + 1) / (r.outside + 1)) for r in counts.orderBy(F.desc(F.expr("inside + outside")), "key").limit(sample).collect()}
+    return {r.key: math.log((r.inside + 1) / (r.outside + 1)) for r in counts.collect()}
 
 
 def best_stretch(scores: list[float]) -> tuple[int, int]:

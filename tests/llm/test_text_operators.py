@@ -181,6 +181,20 @@ def test_page_text_after_unclosed_elements(part):
     assert text.split("\n")[-1] == prose(1, 60) and (prose(2, 30) in text) == (prose(2, 30) in part)
 
 
+def test_page_text_of_a_section_does_not_depend_on_other_pages():
+    sections = "".join(f"<section class='{name}'><h2>{name}</h2><p>{prose(k, 40)}</p></section>" for k, name in enumerate(("social-policy", "share-prices", "advert", "sidebar")))
+    page = f"<article><h1>Head</h1><p>{prose(9, 60)}</p>{sections}<div class='share'>Send it <a>on</a></div></article>"  # a made-up page
+    whole = f"Head\n{prose(9, 60)}\nsocial-policy\n{prose(0, 40)}\nshare-prices\n{prose(1, 40)}"
+    for weights in ({}, {"section.social-policy": -3.0, "section.share-prices": 2.0, "section.advert": 4.0}):
+        assert page_text.main_text(page, weights) == whole
+
+
+@pytest.mark.parametrize("tag", ["<a title=\"5\" tall\">", "<b title=it's>", "<i data-x='a > b' title = \"c < d\">", "<i \" class='x'>"])
+def test_page_text_after_stray_quotes(tag):
+    page = f"<article><p>Before {tag}here it's</a></p><p>Next \"one\"</p><p title=\"x\">Last</p></article>"  # a made-up page
+    assert page_text.main_text(page, {}) == "Before here it's\nNext \"one\"\nLast"
+
+
 def test_personal_data_finds_seldom_secrets(spark):
     # Made-up credentials, alone and among far more numbers than the trees are fitted on.
     secrets = [(-1, "set password=correcthorse now"), (-2, "pwd=Tr0ub4dor."), (-3, "token: Zx81kQ77pLm2vB")]
