@@ -45,15 +45,17 @@ def nan_to_null(col: str) -> Column:
     return F.nanvl(F.col(col), F.lit(None).cast("double")).alias(col)
 
 
-def current_sales(raw: DataFrame) -> DataFrame:
+def current_sales(raw: DataFrame, per: tuple[str, ...] = ()) -> DataFrame:
     """The sales rows that count: canonical category, NaN as null, latest load per key.
 
     One aggregate per (date, store_id, category): every column takes its value
     from the latest ``loaded_at``; when several rows landed at that same moment
     (exact repeats, or copies with missing values) a non-null value wins, then
     the smallest. Because each column is its own aggregate, a report that needs
-    three measures only reads and shuffles those columns.
+    three measures only reads and shuffles those columns. With ``per``, the latest load
+    counts within each value of those columns.
     """
+    keys = [*SALES_KEYS, *per]
     cols = []
     for name in raw.columns:
         if name == "category":
@@ -64,10 +66,10 @@ def current_sales(raw: DataFrame) -> DataFrame:
             cols.append(F.col(name))
     df = raw.select(*cols).where(F.col("category").isNotNull())
     newest_first = -F.unix_micros(F.col("loaded_at").cast("timestamp"))
-    values = [c for c in df.columns if c not in SALES_KEYS + ["loaded_at"]]
+    values = [c for c in df.columns if c not in [*keys, "loaded_at"]]
     picked = [F.min(F.struct(newest_first.alias("t"), F.col(c).isNull().alias("n"), F.col(c).alias("v")))["v"]
               .alias(c) for c in values]
-    agg = df.groupBy(*SALES_KEYS).agg(F.max("loaded_at").alias("loaded_at"), *picked)
+    agg = df.groupBy(*keys).agg(F.max("loaded_at").alias("loaded_at"), *picked)
     return agg.select(*df.columns)
 
 
