@@ -42,6 +42,44 @@ def read_file(spark: SparkSession, path: str, schema: T.StructType | None = None
     raise ValueError(f"unsupported file type: {path}")
 
 
+#: Settings that bring every value back unchanged: null, empty and blank text stay apart, and
+#: quotes, backslashes, line breaks, outer spaces and microseconds survive.
+EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+EXACT_TEXT = {
+    ".csv": {"header": True, "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, **EXACT_TIMES},
+    ".jsonl": EXACT_TIMES,
+}
+#: Stands for null while a CSV file is read; as no character has this code, no text can equal it.
+READ_NULL = "\ufdd0"
+
+
+def _text_format(path: str) -> str:
+    kind = os.path.splitext(path.rstrip("/"))[1].lower()
+    if kind not in EXACT_TEXT:
+        raise ValueError(f"neither .csv nor .jsonl: {path}")
+    return kind
+
+
+def write_records(df: DataFrame, path: str) -> None:
+    """Write a table as text files that :func:`read_records` reads back exactly: CSV with a header, or JSON Lines, by extension."""
+    kind = _text_format(path)
+    writer = df.write.options(**EXACT_TEXT[kind])
+    writer.csv(path) if kind == ".csv" else writer.json(path)
+
+
+def read_records(spark: SparkSession, path: str, schema: T.StructType, broken: str = "broken_line") -> DataFrame:
+    """Read CSV (with a header) or JSON Lines files with a declared schema, and keep lines that don't fit it.
+
+    A record that can't be read has nulls in the schema's columns and its text in ``broken``,
+    which is null for good records. A missing path and other file types are errors.
+    """
+    kind = _text_format(path)
+    reader = (spark.read.schema(T.StructType([*schema.fields, T.StructField(broken, T.StringType())]))
+              .options(mode="PERMISSIVE", columnNameOfCorruptRecord=broken, **EXACT_TEXT[kind]))
+    rows = reader.csv(path, multiLine=True, nullValue=READ_NULL, emptyValue="") if kind == ".csv" else reader.json(path)
+    return rows.select(*[F.when(F.col(broken).isNull(), F.col(c)).alias(c) for c in schema.names], broken)
+
+
 def read_preferred(spark: SparkSession, paths: list[str], schema: T.StructType | None = None) -> DataFrame:
     """Read the first path that exists (for example processed data before raw data)."""
     for path in paths:
