@@ -28,8 +28,8 @@ from storelens.session import checkpoint_root
 #: The token at the end of each text; the first word of a text stands after it, too.
 END = np.uint64(1)
 #: Tokens of a block, and n-grams whose counts one task adds up.
-BLOCK_TOKENS = 2_000_000
-SHARD_NGRAMS = 2_000_000
+BLOCK_TOKENS = 1_500_000
+SHARD_NGRAMS = 1_000_000
 #: Bytes hashed at once, cut between words.
 HASHED_BYTES = 4_000_000
 _STEP = np.uint64(0x9E3779B97F4A7C15)

@@ -13,6 +13,8 @@ import mmap
 
 import numpy as np
 
+#: Lookups worked on at once.
+LOOKUPS = 250_000
 _BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
 _ONES = _BITS.sum(axis=1).astype(np.uint8)
 #: Place of the k-th one in each byte.
@@ -45,7 +47,7 @@ class BitList:
         rest = k - before[block]
         own = self.bytes.reshape(-1, 8)[block]
         own = own if bit else ~own
-        sums = np.cumsum(_ONES[own], axis=1, dtype=np.int64)
+        sums = np.cumsum(_ONES[own], axis=1, dtype=np.uint8)
         byte = (sums <= rest[:, None]).sum(axis=1)
         rows = np.arange(len(k))
         rest = rest - np.where(byte > 0, sums[rows, byte - 1], 0)
@@ -115,6 +117,10 @@ class NgramTrie:
 
     def score(self, context: np.ndarray, word: np.ndarray) -> np.ndarray:
         """The log probability of each word after its context."""
+        parts = [self._score(context[start:start + LOOKUPS], word[start:start + LOOKUPS]) for start in range(0, len(context), LOOKUPS)]
+        return np.concatenate(parts) if parts else np.zeros(0)
+
+    def _score(self, context: np.ndarray, word: np.ndarray) -> np.ndarray:
         logs = self.backoffs[context] + self.word_logs[word]
         if self.followers.size:
             start, end = self.pointers[context], self.pointers[context + 1]
