@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from storelens.llm.ngram_trie import NgramTrie
 from storelens.llm.shingles import mix, word_hashes
-from storelens.llm.slices import even_batches, pack, unpack
+from storelens.llm.slices import even_batches, pack, pack_planes, unpack, unpack_planes
 from storelens.session import checkpoint_root
 
 #: The token at the end of each text; the first word of a text stands after it, too.
@@ -35,6 +35,15 @@ HASHED_BYTES = 4_000_000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
+def pack_keys(keys: np.ndarray) -> bytes:
+    """Keys that mostly rise, as the steps between them."""
+    return pack_planes(np.diff(keys, prepend=np.uint64(0)))
+
+
+def unpack_keys(data: bytes, size: int) -> np.ndarray:
+    return np.cumsum(unpack_planes(data, size, np.uint64), dtype=np.uint64)
+
+
 def text_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashed tokens of all texts in a row, each text closed by ``END``, and how many each text has."""
     data = b" ".join(texts.cast(pa.binary()).to_pylist()) + b" "
@@ -58,8 +67,9 @@ def pack_blocks(docs: DataFrame, id_kind: str) -> DataFrame:
         sizes = np.concatenate(sizes)
         columns = [pa.concat_arrays(ids), pa.concat_arrays(learn), pa.array(sizes, pa.int64())]
         lists = [pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c) for c in columns]
-        return pa.RecordBatch.from_arrays([*lists, pa.array([len(index)], pa.int64()), pa.array([words.tobytes()]), pa.array([pack(index.astype(np.int32))])],
-                                          ["ids", "learn", "sizes", "n_tokens", "words", "tokens"])
+        return pa.RecordBatch.from_arrays([*lists, pa.array([len(index)], pa.int64()), pa.array([len(words)], pa.int64()),
+                                           pa.array([pack_keys(words)]), pa.array([pack_planes(index.astype(np.int32))])],
+                                          ["ids", "learn", "sizes", "n_tokens", "n_words", "words", "tokens"])
 
     def work(batches):
         held, count = ([], [], [], []), 0
@@ -74,7 +84,7 @@ def pack_blocks(docs: DataFrame, id_kind: str) -> DataFrame:
         if count:
             yield block(*held)
 
-    return docs.mapInArrow(work, f"ids array<{id_kind}>, learn array<boolean>, sizes array<long>, n_tokens long, words binary, tokens binary")
+    return docs.mapInArrow(work, f"ids array<{id_kind}>, learn array<boolean>, sizes array<long>, n_tokens long, n_words long, words binary, tokens binary")
 
 
 class Block:
@@ -82,8 +92,8 @@ class Block:
 
     def __init__(self, columns: dict):
         self.sizes = np.array(columns["sizes"], np.int64)
-        self.words = np.frombuffer(columns["words"], np.uint64)
-        self.tokens = unpack(columns["tokens"], columns["n_tokens"], np.int32).astype(np.int64)
+        self.words = unpack_keys(columns["words"], columns["n_words"])
+        self.tokens = unpack_planes(columns["tokens"], columns["n_tokens"], np.int32).astype(np.int64)
         self.learn = np.repeat(np.array(columns["learn"], bool), self.sizes)
         self.starts = np.cumsum(self.sizes) - self.sizes
         before = np.append(0, self.tokens[:-1])
@@ -100,10 +110,11 @@ class Block:
         return np.concatenate([np.bincount(of[self.learn], minlength=n) for of, n in ((self.tokens, len(self.words)), (self.pair_of, len(self.first)))])
 
 
-def by_shard(keys: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Each shard with the places of its keys, in rising order."""
+def by_shard(keys: np.ndarray, n_words: int, shards: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each shard with the places of its keys: those of words first, then those of pairs, both by rising key."""
     shard = (mix(keys) % np.uint64(shards)).astype(np.int64)
-    order = np.argsort(shard, kind="stable")
+    order = np.append(np.arange(n_words), n_words + np.argsort(keys[n_words:]))  # words are in order already
+    order = order[np.argsort(shard[order], kind="stable")]
     ends = np.cumsum(np.bincount(shard, minlength=shards))
     for k in range(shards):
         if own := ends[k] - (ends[k - 1] if k else 0):
@@ -118,14 +129,14 @@ def total_counts(blocks: DataFrame, shards: int) -> DataFrame:
             for row in batch.to_pylist():
                 block = Block(row)
                 keys, counts = block.keys(), block.counts()
-                for shard, at in by_shard(keys, shards):
+                for shard, at in by_shard(keys, len(block.words), shards):
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([shard], pa.int64()), pa.array([row["block"]], pa.int64()), pa.array([int((at < len(block.words)).sum())], pa.int64()),
-                         pa.array([keys[at].tobytes()]), pa.array([pack(counts[at].astype(np.int64))])], ["shard", "block", "n_words", "keys", "counts"])
+                        [pa.array([shard], pa.int64()), pa.array([row["block"]], pa.int64()), pa.array([len(at)], pa.int64()), pa.array([int((at < len(block.words)).sum())], pa.int64()),
+                         pa.array([pack_keys(keys[at])]), pa.array([pack(counts[at].astype(np.int64))])], ["shard", "block", "n", "n_words", "keys", "counts"])
 
     def add_up(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
-        keys = [np.frombuffer(r["keys"], np.uint64) for r in rows]
+        keys = [unpack_keys(r["keys"], r["n"]) for r in rows]
         counts = np.concatenate([unpack(r["counts"], len(k), np.int64) for r, k in zip(rows, keys)])
         is_word = np.concatenate([np.arange(len(k)) < r["n_words"] for r, k in zip(rows, keys)])
         _, one, of = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
@@ -134,10 +145,10 @@ def total_counts(blocks: DataFrame, shards: int) -> DataFrame:
         words = totals[is_word[one]]
         answers = np.split(totals[of], np.cumsum([len(k) for k in keys])[:-1])
         rest = [0] * (len(rows) - 1)
-        return pa.table({"shard": table["shard"], "block": table["block"], "n": pa.array([len(k) for k in keys], pa.int64()), "totals": pa.array([pack(a) for a in answers], pa.binary()),
+        return pa.table({"shard": table["shard"], "block": table["block"], "n": table["n"], "totals": pa.array([pack(a) for a in answers], pa.binary()),
                          "all_tokens": pa.array([int(words.sum()), *rest], pa.int64()), "all_words": pa.array([int((words > 0).sum()), *rest], pa.int64())})
 
-    asked = blocks.mapInArrow(ask, "shard long, block long, n_words long, keys binary, counts binary")
+    asked = blocks.mapInArrow(ask, "shard long, block long, n long, n_words long, keys binary, counts binary")
     return asked.groupBy("shard").applyInArrow(add_up, "shard long, block long, n long, totals binary, all_tokens long, all_words long")
 
 
@@ -168,7 +179,7 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
         keys = block.keys()
         counts = np.zeros(len(keys), np.int64)
         answers = {r["shard"]: r for r in right.to_pylist()}
-        for shard, at in by_shard(keys, shards):
+        for shard, at in by_shard(keys, len(block.words), shards):
             counts[at] = unpack(answers[shard]["totals"], answers[shard]["n"], np.int64)
         words, pairs = counts[:len(block.words)], counts[len(block.words):]
         single = (words + 1) / (n + v + 1)

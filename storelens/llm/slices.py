@@ -46,3 +46,13 @@ def pack(values: np.ndarray) -> bytes:
 def unpack(data: bytes, size: int, kind: type) -> np.ndarray:
     """``size`` packed numbers again."""
     return np.frombuffer(pa.decompress(data, size * np.dtype(kind).itemsize, codec="zstd"), kind)
+
+
+def pack_planes(values: np.ndarray) -> bytes:
+    """As :func:`pack`, with the first bytes of all numbers together, then the second ones and so on, which compresses better."""
+    return pack(values.view(np.uint8).reshape(-1, values.itemsize).T)
+
+
+def unpack_planes(data: bytes, size: int, kind: type) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    return unpack(data, size * width, np.uint8).reshape(width, size).T.copy().view(kind).reshape(size)
