@@ -7,4 +7,4 @@ end-to-end jobs that read a folder of tables and return a result
 (``storelens.plans``).
 """
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"
