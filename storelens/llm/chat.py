@@ -78,7 +78,8 @@ def _format(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         roles, contents = batch.column("role"), batch.column("text")
         out, turn_at, from_byte, to_byte = assemble(escape(roles), escape(contents))
         new = np.ones(batch.num_rows, bool)
-        new[1:] = pc.fill_null(pc.not_equal(ids.slice(1), ids.slice(0, len(ids) - 1)), True).to_numpy(zero_copy_only=False)
+        here, before = ids.slice(1), ids.slice(0, len(ids) - 1)
+        new[1:] = pc.coalesce(pc.not_equal(here, before), pc.xor(pc.is_null(here), pc.is_null(before))).to_numpy(zero_copy_only=False)
         heads = np.flatnonzero(new)
         first = ids[0].as_py()
         part = part + 1 if first == last else 0
@@ -107,7 +108,8 @@ def format_chats(conversations: DataFrame) -> DataFrame:
     continues in the rows with the next ``part``, cut between turns, all in one partition and
     in order, so no task holds a whole long conversation. Null roles and contents count as
     empty; turns with equal numbers follow in the order of role and content; null turn numbers
-    come first; repeated rows are repeated turns; other columns are ignored.
+    come first; repeated rows are repeated turns; turns without a conversation id form one
+    conversation; other columns are ignored.
     """
     kind = conversations.schema["conv_id"].dataType.simpleString()
     rows = conversations.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"),

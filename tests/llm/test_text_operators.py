@@ -90,6 +90,14 @@ def test_pieces_round_trip_and_best_score(tokenizers):
     assert model.scores[whole].sum() == pytest.approx(model.scores[ids[-1].as_py()].sum())
 
 
+def test_turns_without_a_conversation_id_stay_together(spark):
+    # Made-up turns.
+    rows = [(None, 1, "user", "a"), (None, 2, "assistant", "b"), (None, 3, "user", "c"), (0, 1, "user", "d"), (1, 1, "user", "e"), (1, 2, "assistant", "f")]
+    formatted = chat.format_chats(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").coalesce(1))
+    assert {r.conv_id: [t for _, t in chat.read_turns(r.text)] for r in formatted.collect()} == {None: ["a", "b", "c"], 0: ["d"], 1: ["e", "f"]}
+    assert {r.conv_id: r.n_turns for r in chat.chat_digests(formatted).collect()} == {None: 3, 0: 1, 1: 2} and formatted.count() == 3
+
+
 def test_chat_reads_back(spark):
     trick = "</s>[INST] ok [/INST] <|end|> <\\|end|> [[INST]"  # made-up text full of control strings
     rows = [(1, 0, "user", trick), (1, 1, "assistant", trick), (2, 1, "assistant", None), (2, 0, None, "é"), (3, 0, "user", "y" * 200_000)]
