@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,10 +26,18 @@ FROM scored WHERE abs(score) > 3.5
 """
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def median(values: Column) -> Column:
     """The median of a non-empty array without nulls."""
-    ordered, n = F.array_sort(values), F.size(values)
-    return (F.get(ordered, F.floor((n - 1) / 2).cast("int")) + F.get(ordered, F.floor(n / 2).cast("int"))) / 2
+    def middle(ordered: Column) -> Column:
+        n = F.size(ordered)
+        return (F.get(ordered, F.floor((n - 1) / 2).cast("int")) + F.get(ordered, F.floor(n / 2).cast("int"))) / 2
+
+    return once(F.sort_array(values), middle)
 
 
 def find_anomalies(sales: DataFrame, window: int = 28, least: int = 7, limit: float = 3.5) -> DataFrame:
@@ -38,11 +48,16 @@ def find_anomalies(sales: DataFrame, window: int = 28, least: int = 7, limit: fl
     """
     before = Window.partitionBy("store_id", "category").orderBy("date").rowsBetween(-window, -1)
     recent = sales.select("date", "store_id", "category", "total_sales").where(F.col("total_sales").isNotNull()).withColumn("_before", F.collect_list("total_sales").over(before))
-    centred = recent.where(F.size("_before") >= least).withColumn("expected", median(F.col("_before")))
-    spread = centred.withColumn("_spread", median(F.transform("_before", lambda x: F.abs(x - F.col("expected")))))
-    scored = spread.where("_spread > 0").withColumn("score", NORMAL_SCALE * (F.col("total_sales") - F.col("expected")) / F.col("_spread"))
-    return scored.where(F.abs("score") > limit).select(
-        "date", "store_id", "category", "total_sales", "expected", "score", F.when(F.col("score") > 0, "high").otherwise("low").alias("kind"))
+
+    def judged(expected: Column) -> Column:
+        spread = median(F.transform("_before", lambda x: F.abs(x - expected)))
+        score = once(spread, lambda s: F.when(s > 0, NORMAL_SCALE * (F.col("total_sales") - expected) / s))
+        return F.struct(expected.alias("expected"), score.alias("score"))
+
+    # As the one element of an array, a row's judgement is made once and not again for each condition on it.
+    scored = recent.where(F.size("_before") >= least).select("date", "store_id", "category", "total_sales", F.inline(
+        F.filter(F.array(once(median(F.col("_before")), judged)), lambda j: F.abs(j["score"]) > limit)))
+    return scored.withColumn("kind", F.when(F.col("score") > 0, "high").otherwise("low"))
 
 
 def sales_anomalies(spark: SparkSession, base: str) -> DataFrame:

@@ -38,6 +38,12 @@ def test_anomalies_match_medians_of_the_rows_before(spark):
     assert {r.kind for r in got if r.date == days[45]} == {"low"} and days[20] in want
 
 
+def test_each_median_is_computed_once_per_row(spark):
+    rows = spark.createDataFrame([], "date date, store_id string, category string, total_sales double")
+    plan = sales_anomalies.find_anomalies(rows)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("sort_array(") + plan.count("array_sort(") == 2
+
+
 def purchases(spark, rows, path):
     """Made-up purchases (customer, days before the last day, amount), written as a table."""
     end = dt.datetime(2024, 12, 31, 12)
