@@ -64,10 +64,16 @@ class VectorIndex:
         """
         checkpoint_root(self.spark)
         asked = queries.where("vec is not null").select(F.col("id").alias("qid"), vx.unit("vec").alias("qvec"))
-        near = asked.withColumn("cell", F.explode(vx.probe_cells("qvec", self.centres, math.ceil(share * len(self.centres)))))
-        opened = [r.cell for r in near.select("cell").distinct().collect()]
+        centres, probes = self.centres, math.ceil(share * len(self.centres))
+
+        def probe(x: np.ndarray) -> np.ndarray:
+            near = np.zeros((len(x), len(centres)), dtype=bool)
+            np.put_along_axis(near, vx.nearest_cells(x, centres, probes), True, axis=1)
+            return near
+
+        opened = [r.cell for r in asked.select(F.explode(vx.probe_cells("qvec", centres, probes)).alias("cell")).distinct().collect()]
         items = self.vectors().select(F.col("id").alias("iid"), F.col("vec").alias("ivec"), "cell")
-        found = vx.dense_topk(near, items.where(F.col("cell").isin(opened)), k, key="cell", exclude_self=True, id_type="bigint").checkpoint()
+        found = vx.dense_topk(asked, items.where(F.col("cell").isin(opened)), k, exclude_self=True, id_type="bigint", probe=probe).checkpoint()
         short = asked.join(found.where(F.col("rank") == k), "qid", "left_anti")
         if short.isEmpty():
             return found
