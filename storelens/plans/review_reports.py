@@ -260,37 +260,37 @@ LEFT JOIN tt USING (product) LEFT JOIN bt USING (product)
 
 def review_kpis(spark: SparkSession, base: str) -> DataFrame:
     """Review count, mean rating, percent positive and the most mentioned feature."""
-    return ops.kpis(reviews_input(spark, base))
+    return ops.kpis(reviews_input(spark, base, "rating", "sentiment", "feature_mentioned"))
 
 
 def rating_distribution(spark: SparkSession, base: str) -> DataFrame:
     """Count and share of reviews per rating, per sentiment and per top-10 feature."""
-    return ops.value_counts(reviews_input(spark, base))
+    return ops.value_counts(reviews_input(spark, base, "rating", "sentiment", "feature_mentioned"))
 
 
 def category_sentiment_mix(spark: SparkSession, base: str) -> DataFrame:
     """Review category x sentiment counts (zero-filled) and row shares."""
-    return ops.sentiment_mix(reviews_input(spark, base).where("sentiment IS NOT NULL"), "category")
+    return ops.sentiment_mix(reviews_input(spark, base, "category", "sentiment").where("sentiment IS NOT NULL"), "category")
 
 
 def feature_sentiment(spark: SparkSession, base: str) -> DataFrame:
     """Per mentioned feature: mentions, label counts and shares, net sentiment."""
-    return ops.mention_sentiment(reviews_input(spark, base))
+    return ops.mention_sentiment(reviews_input(spark, base, "feature_mentioned", "sentiment"))
 
 
 def rating_summary(spark: SparkSession, base: str) -> DataFrame:
     """Per review category: mean rating, count, label counts, positive ratio, rank."""
-    return ops.rating_summary(reviews_input(spark, base), "category")
+    return ops.rating_summary(reviews_input(spark, base, "category", "rating", "sentiment"), "category")
 
 
 def review_trend(spark: SparkSession, base: str) -> DataFrame:
     """Monthly review count, mean rating and count per sentiment."""
-    return ops.trend(reviews_input(spark, base))
+    return ops.trend(reviews_input(spark, base, "review_date", "rating", "sentiment"))
 
 
 def mention_cooccurrence(spark: SparkSession, base: str) -> DataFrame:
     """Feature x attribute co-mention counts and shares, cut to the top 10 of each."""
-    return ops.mention_cooccurrence(reviews_input(spark, base))
+    return ops.mention_cooccurrence(reviews_input(spark, base, "feature_mentioned", "attribute_mentioned"))
 
 
 def assign_product_ids(spark: SparkSession, base: str) -> DataFrame:
@@ -317,17 +317,17 @@ def newest_reviews_per_product(spark: SparkSession, base: str) -> DataFrame:
 
 def product_review_activity(spark: SparkSession, base: str) -> DataFrame:
     """Per product and month: reviews, mean rating, running total and rank among products."""
-    return ops.activity(reviews_input(spark, base))
+    return ops.activity(reviews_input(spark, base, "product", "review_date", "rating"))
 
 
 def strengths_weaknesses(spark: SparkSession, base: str) -> DataFrame:
     """For the five best-rated products, the commonest features and attributes by side."""
-    return ops.strengths_weaknesses(reviews_input(spark, base))
+    return ops.strengths_weaknesses(reviews_input(spark, base, "product", "rating", "sentiment", "feature_mentioned", "attribute_mentioned"))
 
 
 def compare_products(spark: SparkSession, base: str) -> DataFrame:
     """Compares the products of every pair by rating and positive share."""
-    return ops.compare(reviews_input(spark, base), table(spark, base, "product_pairs"))
+    return ops.compare(reviews_input(spark, base, "product", "rating", "sentiment", "feature_mentioned"), table(spark, base, "product_pairs"))
 
 
 def product_insights(spark: SparkSession, base: str) -> DataFrame:
@@ -347,5 +347,5 @@ def product_context(spark: SparkSession, base: str) -> DataFrame:
 def review_analysis_requests(spark: SparkSession, base: str) -> DataFrame:
     """Answers every review analysis request: matches, label shares, top-rated ids."""
     cols = ["product", "review_date", "rating", "sentiment", "received_at", "review_id"]
-    return ops.analysis_requests(materialize(reviews_input(spark, base).select(*cols)),
+    return ops.analysis_requests(materialize(reviews_input(spark, base, *cols)),
                                  table(spark, base, "review_requests"))
