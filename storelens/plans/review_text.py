@@ -15,7 +15,7 @@ from storelens.functions.text import (ASPECTS, NEGATIVE_WORDS, POSITIVE_WORDS, i
 from storelens.operators import aspects as asp
 from storelens.operators import metrics
 from storelens.operators import validation
-from storelens.operators.cleaning import drop_short_text, product_ids
+from storelens.operators.cleaning import distinct_values, drop_short_text, product_ids
 from storelens.operators.linking import link_first
 from storelens.plans.inputs import materialize, reviews_input, table
 from storelens.plans.review_reports import VALID_REVIEWS_CTE
@@ -225,9 +225,9 @@ SELECT * FROM (
 
 def _lexicon_rows(spark: SparkSession, base: str) -> DataFrame:
     """Distinct raw rows with a sentiment label, scored by the lexicon."""
-    rows = table(spark, base, "product_reviews").distinct().where(F.col("sentiment").isNotNull())
-    return rows.select(F.length("review_text").alias("n_chars"), F.col("sentiment").alias("truth"),
-                       lexicon_label("review_text").alias("predicted"))
+    rows = table(spark, base, "product_reviews").where(F.col("sentiment").isNotNull())
+    return distinct_values(rows, F.length("review_text").alias("n_chars"), F.col("sentiment").alias("truth"),
+                           lexicon_label("review_text").alias("predicted"))
 
 
 def lexicon_sentiment(spark: SparkSession, base: str) -> DataFrame:
@@ -285,7 +285,7 @@ def accuracy_by_text_length(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _rated(spark: SparkSession, base: str) -> DataFrame:
-    return (reviews_input(spark, base).where(F.col("rating").isNotNull() & F.col("sentiment").isNotNull())
+    return (reviews_input(spark, base, "rating", "sentiment").where(F.col("rating").isNotNull() & F.col("sentiment").isNotNull())
             .select("rating", (F.col("sentiment") == "positive").alias("is_positive")))
 
 
@@ -301,7 +301,7 @@ def rating_score_pr_curve(spark: SparkSession, base: str) -> DataFrame:
 
 def ranking_metrics(spark: SparkSession, base: str) -> DataFrame:
     """How well review volume ranks products by mean rating, per review category."""
-    per = reviews_input(spark, base).groupBy("category", "product").agg(
+    per = reviews_input(spark, base, "category", "product", "rating").groupBy("category", "product").agg(
         F.avg("rating").alias("truth"), F.count(F.lit(1)).alias("pred"))
     return metrics.ranking(per, "category", "product", "truth", "pred", k=5)
 
