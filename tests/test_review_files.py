@@ -4,6 +4,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from storelens.plans.review_files import load_review_files
 from storelens.sources.schemas import PRODUCT_REVIEWS
@@ -34,3 +35,10 @@ def test_missing_files_and_other_types_are_errors(spark, tmp_path):
         read_records(spark, os.path.join(tmp_path, "none.csv"), PRODUCT_REVIEWS)
     with pytest.raises(ValueError, match="neither"):
         read_records(spark, "reviews.xlsx", PRODUCT_REVIEWS)
+
+
+@pytest.mark.parametrize("kind", ["csv", "jsonl"])
+def test_written_text_takes_little_room(spark, tmp_path, kind):
+    path = tmp_path / f"reviews.{kind}"
+    write_records(spark.range(5000).select(F.concat(F.lit("a review like many others, number "), "id").alias("review_text")), str(path))
+    assert sum(f.stat().st_size for f in path.glob("part-*")) < 5000 * 38 / 3
