@@ -15,7 +15,7 @@ from storelens.functions.text import (ASPECTS, NEGATIVE_WORDS, POSITIVE_WORDS, i
 from storelens.operators import aspects as asp
 from storelens.operators import metrics
 from storelens.operators import validation
-from storelens.operators.cleaning import distinct_values, drop_short_text, product_ids
+from storelens.operators.cleaning import distinct_values, drop_short_text, product_ids, valid_reviews
 from storelens.operators.linking import link_first
 from storelens.plans.inputs import materialize, reviews_input, table
 from storelens.plans.review_reports import VALID_REVIEWS_CTE
@@ -353,23 +353,32 @@ def dedupe_reviews(spark: SparkSession, base: str) -> DataFrame:
         .where("copies > 1"))
 
 
-def preprocess_reviews(spark: SparkSession, base: str, min_words: int = 3) -> DataFrame:
-    """Cleans reviews, fills missing ratings with the median, adds product ids and writes the table."""
-    raw = read_table(spark, base, "product_reviews")
-    from storelens.operators.cleaning import valid_reviews
-    v = valid_reviews(raw)
-    median = v.agg(F.median("rating").alias("_median"))
-    filled = v.crossJoin(F.broadcast(median)).withColumn(
+#: Up to so many products, their ids are sent to the reviews; beyond, reviews are sorted by product, which moves their texts again.
+SENT_PRODUCTS = 1_000_000
+
+
+def processed_reviews(raw: DataFrame, min_words: int = 3) -> DataFrame:
+    """Valid reviews of at least ``min_words`` words with clean text, the median for missing ratings, and product ids."""
+    # Repeats are told by a digest here, so that the texts move only once, with the rows that are kept.
+    ratings = valid_reviews(raw, "rating").groupBy("rating").agg(F.count(F.lit(1)).alias("_n"))
+    median = ratings.agg(F.percentile("rating", 0.5, F.col("_n")).alias("_median"))
+    filled = valid_reviews(raw).crossJoin(F.broadcast(median)).withColumn(
         "rating", F.coalesce(F.col("rating").cast("double"), F.col("_median"))).drop("_median")
     trimmed = F.lower(asp.strip_ws(F.col("review_text")))
     kept = (filled.where(~is_blank("review_text")).withColumn("review_text", trimmed)
             .where(word_count("review_text") >= min_words))
-    ids = product_ids(raw).select("product", "product_id")
-    out = kept.join(ids, "product", "left").select(
+    ids = materialize(product_ids(raw).select("product", "product_id"))
+    if ids.count() <= SENT_PRODUCTS:
+        ids = F.broadcast(ids)
+    return kept.join(ids, "product", "left").select(
         "review_id", "product", "category", "rating", "review_text", "feature_mentioned", "attribute_mentioned",
         "review_date", "sentiment", "received_at", "product_id")
+
+
+def preprocess_reviews(spark: SparkSession, base: str, min_words: int = 3) -> DataFrame:
+    """Cleans reviews, fills missing ratings with the median, adds product ids and writes the table."""
     path = work_path(spark, "processed_reviews", base)
-    out.write.mode("overwrite").parquet(path)
+    processed_reviews(read_table(spark, base, "product_reviews"), min_words).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -3,6 +3,7 @@ import os
 import pytest
 
 from storelens.plans import review_text as rt
+from storelens.sources.tables import read_table
 from tests.sqlcheck import assert_same
 
 CASES = [
@@ -34,3 +35,17 @@ def test_matches_sql(spark, sf001, job, sql):
 def test_matches_sql_on_odd_rows(spark, data_root, job, sql):
     base = os.path.join(data_root, "odd")
     assert_same(job(spark, base), sql, base)
+
+
+def test_processed_reviews_move_their_texts_once(spark, data_root, monkeypatch):
+    raw = read_table(spark, os.path.join(data_root, "sf0.001"), "product_reviews")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        sent = rt.processed_reviews(raw)
+        assert "SortMergeJoin" not in sent._jdf.queryExecution().executedPlan().toString()
+        rows = sorted(map(repr, sent.collect()))
+        monkeypatch.setattr(rt, "SENT_PRODUCTS", 0)
+        assert rows == sorted(map(repr, rt.processed_reviews(raw).collect()))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
